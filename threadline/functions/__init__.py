@@ -3,8 +3,10 @@ date validation, tokenizing and term cleaning."""
 
 from threadline.functions.attributes import (
     ATTRIBUTE_PATTERN,
+    attribute,
     attribute_map,
     attribute_names,
+    attribute_values,
     parse_creation_date,
     strict_bigint,
     strict_int,
@@ -22,8 +24,10 @@ from threadline.functions.text import (
 __all__ = [
     "ATTRIBUTE_PATTERN",
     "TOKEN_SEPARATORS",
+    "attribute",
     "attribute_map",
     "attribute_names",
+    "attribute_values",
     "clean_term",
     "has_whitespace",
     "parse_creation_date",

@@ -18,42 +18,62 @@ from pyspark.sql import functions as F
 ATTRIBUTE_PATTERN = r'([A-Za-z_][A-Za-z0-9_.:-]*)="([^"]*)"'
 
 # An optional minus sign and decimal digits, nothing else.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 # CreationDate as written in dumps: yyyy-MM-ddTHH:mm:ss with an optional
 # three-digit fraction.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
+
+
+# The same matches, found in linear time: each attempt starts only where a run
+# of name characters starts, and a leading run of digits, ".", ":" or "-"
+# is skipped without backtracking, so the name is the run from its first
+# letter or underscore, exactly as ATTRIBUTE_PATTERN finds it. Trying every
+# letter inside every word of a long body would cost quadratic time.
+_SCAN_PATTERN = r'(?<![A-Za-z0-9_.:-])[0-9.:-]*+([A-Za-z_][A-Za-z0-9_.:-]*+)="([^"]*)"'
 
 
 def attribute_names(line: Column) -> Column:
     """Names of the complete attributes of ``line``, in line order."""
-    return F.regexp_extract_all(line, F.lit(ATTRIBUTE_PATTERN), 1)
+    return F.regexp_extract_all(line, F.lit(_SCAN_PATTERN), 1)
+
+
+def attribute_values(line: Column) -> Column:
+    """Values of the complete attributes of ``line``, in line order."""
+    return F.regexp_extract_all(line, F.lit(_SCAN_PATTERN), 2)
 
 
-def attribute_map(line: Column) -> Column:
-    """``MAP<STRING,STRING>`` of the complete attributes of ``line``.
+def attribute(names: Column, values: Column, name: str) -> Column:
+    """Value of the first attribute called ``name``, from parallel name and
+    value arrays; NULL when the line has none."""
+    return F.get(values, F.array_position(names, name) - 1)
 
-    Values are kept verbatim (entities undecoded, white space kept). When a
-    name occurs twice, the first value wins; ``map_from_arrays`` alone would
-    fail on the repeat, so the pairs are filtered to first occurrences first.
-    """
-    names = attribute_names(line)
-    values = F.regexp_extract_all(line, F.lit(ATTRIBUTE_PATTERN), 2)
+
+def attribute_map(names: Column, values: Column) -> Column:
+    """``MAP<STRING,STRING>`` of the attributes in parallel name and value
+    arrays (use columns, so each line is scanned once). Values are kept
+    verbatim; when a name occurs twice, the first value wins."""
     pairs = F.arrays_zip(names.alias("key"), values.alias("value"))
     first = F.filter(pairs, lambda p, i: F.array_position(names, p["key"]) == i + 1)
     return F.map_from_entries(first)
 
 
+def _integer_text(text: Column) -> Column:
+    """``text`` when it is an optional minus and digits, else NULL; refers to
+    ``text`` once, so a costly argument is evaluated once."""
+    return F.nullif(F.regexp_extract(text, _INTEGER_TEXT, 0), F.lit(""))
+
+
 def strict_bigint(text: Column) -> Column:
     """``text`` as BIGINT when it is exactly an optional minus and digits that
     fit; NULL otherwise (spaces are not allowed)."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    return _integer_text(text).try_cast("bigint")
 
 
 def strict_int(text: Column) -> Column:
     """``text`` as INT when it is exactly an optional minus and digits that
     fit; NULL otherwise (spaces are not allowed)."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    return _integer_text(text).try_cast("int")
 
 
 def trimmed_bigint(text: Column) -> Column:

@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.attributes import (
+    attribute,
     attribute_map,
     attribute_names,
+    attribute_values,
     parse_creation_date,
     strict_bigint,
     trimmed_bigint,
@@ -62,8 +64,15 @@ def line_order() -> Column:
 
 
 def with_attributes(lines: DataFrame) -> DataFrame:
-    """Adds ``attrs``, the line's attribute map."""
-    return lines.withColumn("attrs", attribute_map(F.col("line")))
+    """Adds the parallel arrays ``names`` and ``vals`` of the line's complete
+    attributes. The line is scanned once here; lookups use the arrays."""
+    return (lines.withColumn("names", attribute_names(F.col("line")))
+            .withColumn("vals", attribute_values(F.col("line"))))
+
+
+def attr(name: str) -> Column:
+    """The first value of attribute ``name`` on a line with attribute arrays."""
+    return attribute(F.col("names"), F.col("vals"), name)
 
 
 def parse_post_attributes(lines: DataFrame) -> DataFrame:
@@ -71,28 +80,41 @@ def parse_post_attributes(lines: DataFrame) -> DataFrame:
     ``file, line_no, load_no, attrs``. Declarations, root tags, blanks and
     comments give no row; exact repeated lines give one row each."""
     parsed = with_attributes(lines)
+    names = F.col("names")
     return (parsed
-            .where(F.map_contains_key("attrs", "Id") | F.map_contains_key("attrs", "PostTypeId"))
-            .select("file", "line_no", "load_no", "attrs"))
+            .where(F.array_contains(names, "Id") | F.array_contains(names, "PostTypeId"))
+            .select("file", "line_no", "load_no",
+                    attribute_map(names, F.col("vals")).alias("attrs")))
 
 
 def post_lines_with_id(lines: DataFrame) -> DataFrame:
-    """Lines that are posts: ``id, row_key, file, line_no, load_no, attrs``.
+    """Lines that are posts: ``id, row_key, file, line_no, load_no, names,
+    vals``.
 
     ``row_key`` is the ``Id`` text as written, ``id`` its BIGINT value.
     """
     parsed = with_attributes(lines)
     return (parsed
-            .withColumn("row_key", F.col("attrs")["Id"])
+            .withColumn("row_key", attr("Id"))
             .withColumn("id", strict_bigint(F.col("row_key")))
             .where(F.col("id").isNotNull())
-            .select("id", "row_key", "file", "line_no", "load_no", "attrs"))
+            .select("id", "row_key", "file", "line_no", "load_no", "names", "vals"))
+
 
+def first_attributes(lines: DataFrame, *keep: str) -> DataFrame:
+    """One row per first-occurring attribute of each line: ``keep`` columns
+    plus ``qualifier, value``."""
+    pairs = F.arrays_zip(F.col("names").alias("qualifier"), F.col("vals").alias("value"))
+    exploded = lines.select(*keep, "names", F.posexplode(pairs).alias("pos", "pair"))
+    return (exploded
+            .where(F.array_position(F.col("names"), F.col("pair.qualifier")) == F.col("pos") + 1)
+            .select(*keep, "pair.qualifier", "pair.value"))
 
-def latest_attribute(attrs: Column, name: str, order: Column) -> Column:
+
+def latest_attribute(name: str, order: Column) -> Column:
     """Aggregate: the value of attribute ``name`` from the latest row (by
     ``order``) that carries it; rows without it are ignored."""
-    value = attrs[name]
+    value = attr(name)
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
@@ -106,8 +128,8 @@ def ingest_posts(lines: DataFrame, columns=POST_COLUMNS) -> DataFrame:
     posts = post_lines_with_id(lines)
     order = line_order()
     merged = posts.groupBy("id").agg(
-        *[latest_attribute(F.col("attrs"), attr, order).alias(name)
-          for name, attr, _ in columns])
+        *[latest_attribute(attribute_name, order).alias(name)
+          for name, attribute_name, _ in columns])
     return merged.select(
         "id", *[(parse(F.col(name)) if parse else F.col(name)).alias(name)
                 for name, _, parse in columns])
@@ -116,10 +138,8 @@ def ingest_posts(lines: DataFrame, columns=POST_COLUMNS) -> DataFrame:
 def rejected_post_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold ``<row`` but no valid ``Id``: ``file, line_no, load_no,
     line``. Ingest sets these aside instead of guessing an id."""
-    parsed = with_attributes(lines)
-    return (parsed
-            .where(F.col("line").contains("<row")
-                   & strict_bigint(F.col("attrs")["Id"]).isNull())
+    parsed = with_attributes(lines.where(F.col("line").contains("<row")))
+    return (parsed.where(strict_bigint(attr("Id")).isNull())
             .select("file", "line_no", "load_no", "line"))
 
 
@@ -131,18 +151,15 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     numeric attribute that does not parse for its type) and
     ``repeated_attribute`` (a name that occurs twice). Clean lines give none.
     """
-    parsed = (lines.where(F.col("line").contains("<row"))
-              .withColumn("attrs", attribute_map(F.col("line")))
-              .withColumn("names", attribute_names(F.col("line"))))
-    attrs = F.col("attrs")
-    bad_int = [attrs[a].isNotNull() & trimmed_int(attrs[a]).isNull() for a in INT_ATTRIBUTES]
-    bad_bigint = [attrs[a].isNotNull() & trimmed_bigint(attrs[a]).isNull()
+    parsed = with_attributes(lines.where(F.col("line").contains("<row")))
+    bad_int = [attr(a).isNotNull() & trimmed_int(attr(a)).isNull() for a in INT_ATTRIBUTES]
+    bad_bigint = [attr(a).isNotNull() & trimmed_bigint(attr(a)).isNull()
                   for a in BIGINT_ATTRIBUTES]
     bad_number = bad_int[0]
     for condition in bad_int[1:] + bad_bigint:
         bad_number = bad_number | condition
     reasons = F.array_compact(F.array(
-        F.when(strict_bigint(attrs["Id"]).isNull(), F.lit("no_id")),
+        F.when(strict_bigint(attr("Id")).isNull(), F.lit("no_id")),
         F.when(~F.col("line").rlike(r"/>\s*$"), F.lit("truncated")),
         F.when(bad_number, F.lit("bad_number")),
         F.when(F.size("names") > F.size(F.array_distinct("names")), F.lit("repeated_attribute")),
@@ -184,9 +201,8 @@ def load_change_counts(lines: DataFrame) -> DataFrame:
     has at most one row per load after the first aggregate, so the window
     over loads stays small however skewed the ids are.
     """
-    cells = (post_lines_with_id(lines)
-             .select("id", "load_no", "file", "line_no",
-                     F.explode("attrs").alias("attribute", "value"))
+    cells = (first_attributes(post_lines_with_id(lines), "id", "load_no", "file", "line_no")
+             .withColumnRenamed("qualifier", "attribute")
              .where(F.col("attribute") != "Id"))
     per_load = (cells.groupBy("id", "attribute", "load_no")
                 .agg(F.max_by("value", F.struct("file", "line_no")).alias("value")))

@@ -2,6 +2,11 @@
 
 A folder holds one ``<name>.parquet`` per table. Each reader selects only the
 columns the jobs use, so Parquet column pruning applies from the first step.
+
+Parsing dump lines and tokenizing text is CPU-bound. A large table reads as
+many partitions (one per row group at least) and is used as it is; a table
+stored in fewer row groups than the session has cores would be parsed by a
+few tasks, so the line readers spread such a scan round-robin first.
 """
 
 from __future__ import annotations
@@ -14,9 +19,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def post_lines(spark: SparkSession, folder: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split round-robin over the default parallelism when its scan
+    has fewer partitions; unchanged otherwise. The round-robin exchange is
+    deterministic, so a retried task sees the same rows."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def post_lines(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
     """Raw dump lines: ``file, line_no, line, load_no``."""
-    return read_table(spark, folder, "post_lines").select("file", "line_no", "line", "load_no")
+    lines = read_table(spark, folder, "post_lines").select("file", "line_no", "line", "load_no")
+    return spread(lines) if spread_scan else lines
 
 
 def post_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +41,10 @@ def post_cells(spark: SparkSession, folder: str) -> DataFrame:
         "row_key", "family", "qualifier", "value", "written_at")
 
 
-def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_lines(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
     """Lines of the text corpus: ``doc, line_no, line``."""
-    return read_table(spark, folder, "corpus_lines").select("doc", "line_no", "line")
+    lines = read_table(spark, folder, "corpus_lines").select("doc", "line_no", "line")
+    return spread(lines) if spread_scan else lines
 
 
 def search_queries(spark: SparkSession, folder: str) -> DataFrame:

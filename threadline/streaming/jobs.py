@@ -93,7 +93,7 @@ def ingest_posts(lines: DataFrame, output: str, available_now: bool = True) -> l
     """
     order = post_ops.line_order()
     merged = post_ops.post_lines_with_id(lines).groupBy("id").agg(
-        *[post_ops.latest_attribute(F.col("attrs"), attr, order).alias(name)
+        *[post_ops.latest_attribute(attr, order).alias(name)
           for name, attr, _ in post_ops.POST_COLUMNS])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -181,15 +181,15 @@ def answers_per_user(lines: DataFrame, output: str, available_now: bool = True,
         if rows:
             yield pd.DataFrame(rows, columns=["owner_user_id", "delta"])
 
-    attrs = F.col("attrs")
+    attr = post_ops.attr
     posts = post_ops.post_lines_with_id(lines).withColumn(
         "_ord", _ordinal("load_no", "file", "line_no"))
     rows = posts.select(
         "id",
-        attrs["PostTypeId"].alias("type_raw"),
-        F.when(attrs["PostTypeId"].isNotNull(), F.col("_ord")).alias("type_ord"),
-        attrs["OwnerUserId"].alias("owner_raw"),
-        F.when(attrs["OwnerUserId"].isNotNull(), F.col("_ord")).alias("owner_ord"))
+        attr("PostTypeId").alias("type_raw"),
+        F.when(attr("PostTypeId").isNotNull(), F.col("_ord")).alias("type_ord"),
+        attr("OwnerUserId").alias("owner_raw"),
+        F.when(attr("OwnerUserId").isNotNull(), F.col("_ord")).alias("owner_ord"))
     deltas = rows.groupBy("id").applyInPandasWithState(
         owner_deltas, _OWNER_DELTA, _OWNER_STATE, "append", GroupStateTimeout.NoTimeout)
 
