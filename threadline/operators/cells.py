@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadline.functions.attributes import strict_bigint, trimmed_bigint, trimmed_int
-from threadline.operators.posts import first_attributes, post_lines_with_id
+from threadline.operators.posts import first_attributes, lines_with_id
 
 # Closed column families and their qualifiers; every other attribute except
 # Id goes to the default family.
@@ -65,7 +65,7 @@ def dump_cells(lines: DataFrame) -> DataFrame:
     """Every attribute except ``Id`` of every post line, routed to its family,
     with the line it came from: ``file, line_no, load_no, row_key, family,
     qualifier, value``. ``row_key`` is the Id text as written."""
-    cells = (first_attributes(post_lines_with_id(lines), "file", "line_no", "load_no", "row_key")
+    cells = (first_attributes(lines_with_id(lines), "file", "line_no", "load_no", "row_key")
              .where(F.col("qualifier") != "Id"))
     return cells.select("file", "line_no", "load_no", "row_key",
                         family_of(F.col("qualifier")).alias("family"), "qualifier", "value")

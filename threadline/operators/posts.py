@@ -87,25 +87,44 @@ def parse_post_attributes(lines: DataFrame) -> DataFrame:
                     attribute_map(names, F.col("vals")).alias("attrs")))
 
 
-def post_lines_with_id(lines: DataFrame) -> DataFrame:
-    """Lines that are posts: ``id, row_key, file, line_no, load_no, names,
-    vals``.
-
-    ``row_key`` is the ``Id`` text as written, ``id`` its BIGINT value.
+def lines_with_id(lines: DataFrame) -> DataFrame:
+    """Every line with its attributes: ``id, row_key, file, line_no, load_no,
+    names, vals``. ``row_key`` is the ``Id`` text as written and ``id`` its
+    BIGINT value, NULL when the line is not a post.
+
+    Jobs drop the NULL ids inside their aggregate (:func:`group_posts`) or
+    generator (:func:`first_attributes`) rather than by a row filter first:
+    the optimizer would move such a filter below this projection, into the
+    scan, and the attribute scan of every line would then run twice.
     """
     parsed = with_attributes(lines)
     return (parsed
             .withColumn("row_key", attr("Id"))
             .withColumn("id", strict_bigint(F.col("row_key")))
-            .where(F.col("id").isNotNull())
             .select("id", "row_key", "file", "line_no", "load_no", "names", "vals"))
 
 
+def post_lines_with_id(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`lines_with_id` that are posts (valid ``id``)."""
+    return lines_with_id(lines).where(F.col("id").isNotNull())
+
+
+def group_posts(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` over the lines of each post id: ``id`` and one column
+    per aggregate. Lines without a valid id form the NULL group, which is
+    dropped after the aggregate."""
+    is_post = F.max(F.col("id").isNotNull()).alias("_is_post")
+    return (lines_with_id(lines).groupBy("id").agg(is_post, *aggregates)
+            .where(F.col("_is_post")).drop("_is_post"))
+
+
 def first_attributes(lines: DataFrame, *keep: str) -> DataFrame:
-    """One row per first-occurring attribute of each line: ``keep`` columns
-    plus ``qualifier, value``."""
+    """One row per first-occurring attribute of each post line of
+    :func:`lines_with_id`: ``keep`` columns plus ``qualifier, value``. A line
+    with a NULL ``id`` gives no rows."""
     pairs = F.arrays_zip(F.col("names").alias("qualifier"), F.col("vals").alias("value"))
-    exploded = lines.select(*keep, "names", F.posexplode(pairs).alias("pos", "pair"))
+    post_pairs = F.when(F.col("id").isNotNull(), pairs)
+    exploded = lines.select(*keep, "names", F.posexplode(post_pairs).alias("pos", "pair"))
     return (exploded
             .where(F.array_position(F.col("names"), F.col("pair.qualifier")) == F.col("pos") + 1)
             .select(*keep, "pair.qualifier", "pair.value"))
@@ -125,11 +144,9 @@ def ingest_posts(lines: DataFrame, columns=POST_COLUMNS) -> DataFrame:
     after trimming spaces, it is an optional minus and digits that fit the
     column type, and becomes NULL otherwise.
     """
-    posts = post_lines_with_id(lines)
     order = line_order()
-    merged = posts.groupBy("id").agg(
-        *[latest_attribute(attribute_name, order).alias(name)
-          for name, attribute_name, _ in columns])
+    merged = group_posts(lines, *[latest_attribute(attribute_name, order).alias(name)
+                                  for name, attribute_name, _ in columns])
     return merged.select(
         "id", *[(parse(F.col(name)) if parse else F.col(name)).alias(name)
                 for name, _, parse in columns])
@@ -184,10 +201,8 @@ def post_provenance(lines: DataFrame) -> DataFrame:
     """Per post id: the load that first delivered it, the line that last
     changed it and how many lines carried it (repeats included)."""
     last = F.max(line_order())
-    return (post_lines_with_id(lines)
-            .groupBy("id")
-            .agg(F.min("load_no").alias("first_load"), last.alias("last"),
-                 F.count(F.lit(1)).alias("deliveries"))
+    return (group_posts(lines, F.min("load_no").alias("first_load"), last.alias("last"),
+                        F.count(F.lit(1)).alias("deliveries"))
             .select("id", "first_load", F.col("last.file").alias("last_file"),
                     F.col("last.line_no").alias("last_line_no"), "deliveries"))
 
@@ -201,7 +216,7 @@ def load_change_counts(lines: DataFrame) -> DataFrame:
     has at most one row per load after the first aggregate, so the window
     over loads stays small however skewed the ids are.
     """
-    cells = (first_attributes(post_lines_with_id(lines), "id", "load_no", "file", "line_no")
+    cells = (first_attributes(lines_with_id(lines), "id", "load_no", "file", "line_no")
              .withColumnRenamed("qualifier", "attribute")
              .where(F.col("attribute") != "Id"))
     per_load = (cells.groupBy("id", "attribute", "load_no")

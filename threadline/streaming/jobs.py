@@ -92,9 +92,8 @@ def ingest_posts(lines: DataFrame, output: str, available_now: bool = True) -> l
     with its own checkpoint.
     """
     order = post_ops.line_order()
-    merged = post_ops.post_lines_with_id(lines).groupBy("id").agg(
-        *[post_ops.latest_attribute(attr, order).alias(name)
-          for name, attr, _ in post_ops.POST_COLUMNS])
+    merged = post_ops.group_posts(lines, *[post_ops.latest_attribute(attr, order).alias(name)
+                                           for name, attr, _ in post_ops.POST_COLUMNS])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         typed = batch.select("id", *[(parse(F.col(name)) if parse else F.col(name)).alias(name)
