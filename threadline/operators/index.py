@@ -41,12 +41,14 @@ def tokenize(docs: DataFrame, text: str = "line") -> DataFrame:
 
 def drop_stop_words(tokens: DataFrame, stop_words: DataFrame, column: str = "token") -> DataFrame:
     """Removes rows whose ``column`` equals a stop word exactly (no trimming,
-    case-sensitive). The list is collected only after checking its size."""
-    words = stop_words.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
+    case-sensitive). The list is collected only when it has at most
+    ``STOP_SET_LIMIT`` rows; a longer list is applied by an anti-join."""
+    words = stop_words.select(F.col("word")).where(F.col("word").isNotNull())
     sample = [r.word for r in words.limit(STOP_SET_LIMIT + 1).collect()]
     if len(sample) <= STOP_SET_LIMIT:
-        return tokens.where(~F.col(column).isin(sample)) if sample else tokens
-    return tokens.join(words.withColumnRenamed("word", column), column, "left_anti")
+        listed = sorted(set(sample))
+        return tokens.where(~F.col(column).isin(listed)) if listed else tokens
+    return tokens.join(words.distinct().withColumnRenamed("word", column), column, "left_anti")
 
 
 def clean_tokens(tokens: DataFrame, column: str = "token") -> DataFrame:
