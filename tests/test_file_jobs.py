@@ -8,7 +8,7 @@ import os
 from compare import diff
 from threadline.operators import index as index_ops
 from threadline.operators import posts as post_ops
-from threadline.plans import index, posts, table
+from threadline.plans import index, posts, search, table
 from threadline.sources.text import read_dump, read_lines
 
 # Made-up dump: two loads; load 2 changes a score and delivers a new answer.
@@ -93,3 +93,19 @@ def test_file_index_equals_table_index(spark, workdir):
                                   "doc STRING, line STRING")
     same = index_ops.build_index(lines, words).select("term", "doc", "tf")
     assert sorted(map(tuple, same.collect())) == got
+
+
+def test_file_search_writes_ranked_hits(spark, workdir):
+    # Made-up corpus and query log; query 2 is retried with new text.
+    _write(f"{workdir}/corpus", {"d1.txt": ["cat cat dog"], "d2.txt": ["dog dog dog"],
+                                 "d3.txt": ["bird"]})
+    words = spark.createDataFrame([("the",)], "word STRING")
+    log = spark.createDataFrame(
+        [(1, "cat dog", "2020-01-01 00:00:00"), (2, "bird", "2020-01-01 00:00:00"),
+         (2, "dog", "2020-01-02 00:00:00"), (3, "fish", "2020-01-01 00:00:00")],
+        "query_id BIGINT, query STRING, asked_at STRING").selectExpr(
+        "query_id", "query", "CAST(asked_at AS TIMESTAMP_NTZ) AS asked_at")
+    hits = search.run_search_top10(spark, f"{workdir}/corpus", words, log, f"{workdir}/hits")
+    got = sorted(tuple(r) for r in hits.collect())
+    assert got == [(1, 1, "d1.txt", 3), (1, 2, "d2.txt", 3), (2, 1, "d2.txt", 3),
+                   (2, 2, "d1.txt", 1)]

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadline.functions.attributes import strict_int
 from threadline.operators import cells as ops
 from threadline.operators import posts as post_ops
 from threadline.plans.posts import write_metric_lines
@@ -130,7 +131,7 @@ def avg_answers_from_table(spark: SparkSession, folder: str) -> DataFrame:
     table = ops.read_table(spark, _import_store(spark, folder), ["PostInfo"])
     count = F.col("PostInfo")["AnswerCount"]
     values = (table.where(ops.table_filter())
-              .select(F.when(count.rlike(r"^-?[0-9]+$"), count.try_cast("int")).alias("n"))
+              .select(strict_int(count).alias("n"))
               .where(F.col("n").isNotNull()))
     result = (values.groupBy(F.lit(post_ops.AVG_ANSWERS_LABEL).alias("metric"))
               .agg(F.avg(F.col("n").cast("double")).alias("value")))
