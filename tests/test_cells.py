@@ -74,3 +74,17 @@ def test_merging_loads_one_by_one_equals_one_pass(spark, workdir):
     stepwise = table._stored_cells(spark, path).collect()
     one_pass = table.merge_post_loads(spark, folder).collect()
     assert sorted(map(tuple, stepwise)) == sorted(map(tuple, one_pass))
+
+
+def test_upsert_applies_loads_once_per_output(spark, workdir):
+    import os
+    from threadline.sources.tables import post_cells
+    folder = data_dir("odd")
+    store = f"{workdir}/store"
+    table.import_store(spark, post_cells(spark, folder), store)
+    lines = post_lines(spark, folder)
+    out = f"{workdir}/upsert"
+    first = table.upsert_loads(spark, store, lines, out).collect()
+    again = table.upsert_loads(spark, store, lines, out).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert len([p for p in os.listdir(out) if p.startswith("table-")]) == 1

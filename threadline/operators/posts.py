@@ -389,3 +389,60 @@ def post_type_counts(posts: DataFrame) -> DataFrame:
     """Posts per ``post_type_id``; absent or malformed types form the NULL
     group: ``post_type_id, posts``."""
     return posts.groupBy("post_type_id").agg(F.count(F.lit(1)).alias("posts"))
+
+
+# A tag list is written <tag><tag>..., in dumps usually with the angle
+# brackets as the entities &lt; and &gt;; both spellings are read.
+TAG_PATTERN = r"(?:&lt;|<)(.*?)(?:&gt;|>)"
+
+
+def question_tags(posts: DataFrame) -> DataFrame:
+    """One row per distinct non-empty tag of each question:
+    ``id, tag, accepted_answer_id, score``. Tags are kept as written."""
+    tags = F.array_distinct(F.regexp_extract_all(F.col("tags"), F.lit(TAG_PATTERN), 1))
+    return (posts.where(F.col("post_type_id") == QUESTION)
+            .select("id", F.explode(tags).alias("tag"), "accepted_answer_id", "score")
+            .where(F.col("tag") != ""))
+
+
+def questions_per_tag(posts: DataFrame) -> DataFrame:
+    """Per tag: the questions carrying it, how many of them have an accepted
+    answer, and their mean score: ``tag, questions, with_accepted,
+    mean_score``. The count per tag combines map-side, so a tag on a large
+    share of all questions costs no single task more than its partition."""
+    return (question_tags(posts).groupBy("tag")
+            .agg(F.count(F.lit(1)).alias("questions"),
+                 F.count("accepted_answer_id").alias("with_accepted"),
+                 F.avg(F.col("score").cast("double")).alias("mean_score")))
+
+
+def _seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` in seconds (millisecond precision), NULL if either is."""
+    return F.timestamp_diff("MILLISECOND", start, end) / F.lit(1000.0)
+
+
+def answer_latency(posts: DataFrame) -> DataFrame:
+    """How fast each question was answered: ``id, answers, first_answer_seconds,
+    accepted_answer_seconds``.
+
+    ``answers`` counts the answers present whose ``parent_id`` is the
+    question; the first answer is the earliest of them by creation date. The
+    accepted answer is the answer post whose id the question names (its
+    parent is not checked). Times are from the question's creation date and
+    may be negative when the dump says so; a missing date gives NULL.
+    """
+    questions = (posts.where(F.col("post_type_id") == QUESTION)
+                 .select("id", "accepted_answer_id", F.col("creation_date").alias("asked")))
+    answers = posts.where(F.col("post_type_id") == ANSWER)
+    firsts = (answers.where(F.col("parent_id").isNotNull())
+              .groupBy(F.col("parent_id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("answers"),
+                   F.min("creation_date").alias("first_at")))
+    accepted = answers.select(F.col("id").alias("accepted_answer_id"),
+                              F.col("creation_date").alias("accepted_at"))
+    joined = (questions.join(firsts, "id", "left")
+              .join(accepted, "accepted_answer_id", "left"))
+    return joined.select(
+        "id", F.coalesce(F.col("answers"), F.lit(0)).alias("answers"),
+        _seconds_between(F.col("asked"), F.col("first_at")).alias("first_answer_seconds"),
+        _seconds_between(F.col("asked"), F.col("accepted_at")).alias("accepted_answer_seconds"))

@@ -125,6 +125,15 @@ def post_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.post_type_counts(_posts(spark, folder))
 
 
+def questions_per_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions, accepted share and mean score per tag."""
+    return ops.questions_per_tag(_posts(spark, folder))
+
+
+def answer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from each question to its first and to its accepted answer."""
+    return ops.answer_latency(_posts(spark, folder))
+
 # File-based jobs -----------------------------------------------------------
 
 def run_ingest(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:

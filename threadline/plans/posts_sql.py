@@ -186,3 +186,26 @@ QUARANTINE_BAD_POST_LINES = f"""WITH {PARSED_LINES}, rowlines AS (
   WHERE len(names) > len(list_distinct(names))
 )
 SELECT * FROM reasons"""
+
+QUESTIONS_PER_TAG = POSTS_CTE + """, tagged AS (
+  SELECT id, accepted_answer_id, score,
+         UNNEST(list_distinct(regexp_extract_all(tags, '(?:&lt;|<)(.*?)(?:&gt;|>)', 1))) AS tag
+  FROM posts WHERE post_type_id = 1
+)
+SELECT tag, count(*)::BIGINT AS questions, count(accepted_answer_id)::BIGINT AS with_accepted,
+       avg(score::DOUBLE) AS mean_score
+FROM tagged WHERE tag <> '' GROUP BY tag"""
+
+ANSWER_LATENCY = POSTS_CTE + """, firsts AS (
+  SELECT parent_id AS id, count(*) AS answers, min(creation_date) AS first_at
+  FROM posts WHERE post_type_id = 2 AND parent_id IS NOT NULL GROUP BY parent_id
+)
+SELECT q.id, coalesce(f.answers, 0)::BIGINT AS answers,
+       date_diff('millisecond', q.creation_date, f.first_at) / 1000.0 AS first_answer_seconds,
+       date_diff('millisecond', q.creation_date, a.creation_date) / 1000.0
+         AS accepted_answer_seconds
+FROM posts q
+LEFT JOIN firsts f ON f.id = q.id
+LEFT JOIN (SELECT id, creation_date FROM posts WHERE post_type_id = 2) a
+  ON a.id = q.accepted_answer_id
+WHERE q.post_type_id = 1"""
