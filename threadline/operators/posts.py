@@ -76,15 +76,17 @@ def attr(name: str) -> Column:
 
 
 def parse_post_attributes(lines: DataFrame) -> DataFrame:
-    """Lines whose attributes include ``Id`` or ``PostTypeId`` (any value):
-    ``file, line_no, load_no, attrs``. Declarations, root tags, blanks and
-    comments give no row; exact repeated lines give one row each."""
+    """Attribute maps of the lines that are posts (they have ``Id`` or
+    ``PostTypeId``): ``file, line_no, load_no, attrs``. Declarations, root
+    tags, blanks and comments give no row; exact repeated lines give one row
+    each. Each line yields its row through a zero-or-one-row ``inline``
+    instead of a filter, which the optimizer would move into the scan, where
+    the attribute scan would run again."""
     parsed = with_attributes(lines)
     names = F.col("names")
-    return (parsed
-            .where(F.array_contains(names, "Id") | F.array_contains(names, "PostTypeId"))
-            .select("file", "line_no", "load_no",
-                    attribute_map(names, F.col("vals")).alias("attrs")))
+    is_post = F.array_contains(names, "Id") | F.array_contains(names, "PostTypeId")
+    row = F.struct(attribute_map(names, F.col("vals")).alias("attrs"))
+    return parsed.select("file", "line_no", "load_no", F.inline(F.when(is_post, F.array(row))))
 
 
 def lines_with_id(lines: DataFrame) -> DataFrame:
@@ -121,13 +123,16 @@ def group_posts(lines: DataFrame, *aggregates: Column) -> DataFrame:
 def first_attributes(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per first-occurring attribute of each post line of
     :func:`lines_with_id`: ``keep`` columns plus ``qualifier, value``. A line
-    with a NULL ``id`` gives no rows."""
-    pairs = F.arrays_zip(F.col("names").alias("qualifier"), F.col("vals").alias("value"))
-    post_pairs = F.when(F.col("id").isNotNull(), pairs)
-    exploded = lines.select(*keep, "names", F.posexplode(post_pairs).alias("pos", "pair"))
-    return (exploded
-            .where(F.array_position(F.col("names"), F.col("pair.qualifier")) == F.col("pos") + 1)
-            .select(*keep, "pair.qualifier", "pair.value"))
+    with a NULL ``id`` gives no rows.
+
+    Repeats are dropped from the pair array before it is exploded, so no
+    filter on ``names`` follows the explode for the optimizer to push back
+    into the scan.
+    """
+    names = F.col("names")
+    pairs = F.arrays_zip(names.alias("qualifier"), F.col("vals").alias("value"))
+    first = F.filter(pairs, lambda p, i: F.array_position(names, p["qualifier"]) == i + 1)
+    return lines.select(*keep, F.inline(F.when(F.col("id").isNotNull(), first)))
 
 
 def latest_attribute(name: str, order: Column) -> Column:
