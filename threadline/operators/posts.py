@@ -111,12 +111,13 @@ def post_lines_with_id(lines: DataFrame) -> DataFrame:
     return lines_with_id(lines).where(F.col("id").isNotNull())
 
 
-def group_posts(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """``aggregates`` over the lines of each post id: ``id`` and one column
-    per aggregate. Lines without a valid id form the NULL group, which is
-    dropped after the aggregate."""
+def group_posts(posts: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` over the rows of each post id of ``posts`` (rows of
+    :func:`lines_with_id`, or a narrower projection of them): ``id`` and one
+    column per aggregate. Lines without a valid id form the NULL group,
+    which is dropped after the aggregate."""
     is_post = F.max(F.col("id").isNotNull()).alias("_is_post")
-    return (lines_with_id(lines).groupBy("id").agg(is_post, *aggregates)
+    return (posts.groupBy("id").agg(is_post, *aggregates)
             .where(F.col("_is_post")).drop("_is_post"))
 
 
@@ -135,11 +136,28 @@ def first_attributes(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, F.inline(F.when(F.col("id").isNotNull(), first)))
 
 
-def latest_attribute(name: str, order: Column) -> Column:
-    """Aggregate: the value of attribute ``name`` from the latest row (by
-    ``order``) that carries it; rows without it are ignored."""
-    value = attr(name)
-    return F.max_by(value, F.when(value.isNotNull(), order))
+def merge_attributes(lines: DataFrame, columns=POST_COLUMNS) -> DataFrame:
+    """The newest raw value of each attribute per post id: ``id`` and one
+    text column per entry of ``columns``. A value comes from the latest line
+    (by :func:`line_order`) carrying the attribute; lines without it are
+    ignored.
+
+    Only the wanted values and the line position are projected before the
+    aggregate, so its sort and spill carry those columns, not whole lines.
+    """
+    narrow = lines_with_id(lines).select(
+        "id", line_order().alias("_order"),
+        *[attr(attribute_name).alias(name) for name, attribute_name, _ in columns])
+    latest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_order"))).alias(name)
+              for name, _, _ in columns]
+    return group_posts(narrow, *latest)
+
+
+def typed_posts(merged: DataFrame, columns=POST_COLUMNS) -> DataFrame:
+    """Merged raw values typed by each column's parser."""
+    return merged.select(
+        "id", *[(parse(F.col(name)) if parse else F.col(name)).alias(name)
+                for name, _, parse in columns])
 
 
 def ingest_posts(lines: DataFrame, columns=POST_COLUMNS) -> DataFrame:
@@ -149,12 +167,7 @@ def ingest_posts(lines: DataFrame, columns=POST_COLUMNS) -> DataFrame:
     after trimming spaces, it is an optional minus and digits that fit the
     column type, and becomes NULL otherwise.
     """
-    order = line_order()
-    merged = group_posts(lines, *[latest_attribute(attribute_name, order).alias(name)
-                                  for name, attribute_name, _ in columns])
-    return merged.select(
-        "id", *[(parse(F.col(name)) if parse else F.col(name)).alias(name)
-                for name, _, parse in columns])
+    return typed_posts(merge_attributes(lines, columns), columns)
 
 
 def rejected_post_lines(lines: DataFrame) -> DataFrame:
@@ -206,8 +219,8 @@ def post_provenance(lines: DataFrame) -> DataFrame:
     """Per post id: the load that first delivered it, the line that last
     changed it and how many lines carried it (repeats included)."""
     last = F.max(line_order())
-    return (group_posts(lines, F.min("load_no").alias("first_load"), last.alias("last"),
-                        F.count(F.lit(1)).alias("deliveries"))
+    return (group_posts(lines_with_id(lines), F.min("load_no").alias("first_load"),
+                        last.alias("last"), F.count(F.lit(1)).alias("deliveries"))
             .select("id", "first_load", F.col("last.file").alias("last_file"),
                     F.col("last.line_no").alias("last_line_no"), "deliveries"))
 

@@ -91,13 +91,10 @@ def ingest_posts(lines: DataFrame, output: str, available_now: bool = True) -> l
     but no valid Id are appended to ``<output>/rejected`` by a second query
     with its own checkpoint.
     """
-    order = post_ops.line_order()
-    merged = post_ops.group_posts(lines, *[post_ops.latest_attribute(attr, order).alias(name)
-                                           for name, attr, _ in post_ops.POST_COLUMNS])
+    merged = post_ops.merge_attributes(lines)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.select("id", *[(parse(F.col(name)) if parse else F.col(name)).alias(name)
-                                     for name, _, parse in post_ops.POST_COLUMNS])
+        typed = post_ops.typed_posts(batch)
         write_batch(typed, f"{output}/posts", batch_id)
 
     posts = _start(merged, output, "posts", sink, available_now=available_now)
