@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with reference SQL run by DuckDB over
+"""Helpers that compare a Spark result with expected-result SQL run by DuckDB over
 the same Parquet tables."""
 
 from __future__ import annotations

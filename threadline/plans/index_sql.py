@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus indexing jobs, over the
+"""Expected-result SQL (DuckDB dialect) for the corpus indexing jobs, over the
 ``corpus_lines`` and ``stop_words`` views."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the post dump jobs.
+"""Expected-result SQL (DuckDB dialect) for the post dump jobs.
 
 Each constant states what one job returns, computed from the ``post_lines``
 view by a second engine; the tests compare the Spark jobs with it. The SQL

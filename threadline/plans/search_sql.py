@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the search jobs, over the
+"""Expected-result SQL (DuckDB dialect) for the search jobs, over the
 ``search_queries``, ``corpus_lines`` and ``stop_words`` views."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the column-family table jobs, over the
+"""Expected-result SQL (DuckDB dialect) for the column-family table jobs, over the
 ``post_lines`` and ``post_cells`` views."""
 
 from __future__ import annotations
