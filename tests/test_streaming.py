@@ -68,7 +68,9 @@ def test_stream_index_and_search_equal_batch(spark, workdir):
     index_ops.write_index(built, index_path)
     index = index_ops.read_index(spark, index_path)
     log = search_queries(spark, folder)
-    hits_out = _land_and_run(spark, log, F.col("query_id") % 2 == 0, ["query_id"],
+    # Rows of one query id fall into both arrivals, so retries arrive late.
+    split = F.abs(F.hash("asked_at", "query")) % 2 == 0
+    hits_out = _land_and_run(spark, log, split, ["query_id"],
                              jobs.QUERY_SCHEMA, lambda s, o: jobs.search_queries(s, index, o),
                              f"{workdir}/search")
     hits = jobs.current_hits(spark, hits_out).collect()
