@@ -34,3 +34,13 @@ def test_answer_latency(spark):
     got = {r.id: (r.answers, r.first_answer_seconds, r.accepted_answer_seconds)
            for r in post_ops.answer_latency(_posts(spark)).collect()}
     assert got == {1: (2, 30.5, 90.0), 2: (1, None, None), 3: (0, None, None)}
+
+
+def test_user_activity_by_month(spark):
+    t = dt.datetime(2020, 1, 31, 23, 59)
+    rows = [(1, 1, 7, t), (2, 2, 7, t), (3, 2, 7, t + dt.timedelta(minutes=2)),
+            (4, 2, None, t), (5, 2, 8, None), (6, 3, 7, t)]
+    posts = spark.createDataFrame(
+        rows, "id BIGINT, post_type_id INT, owner_user_id BIGINT, creation_date TIMESTAMP_NTZ")
+    got = sorted(tuple(r) for r in post_ops.user_activity_by_month(posts).collect())
+    assert got == [(7, dt.date(2020, 1, 1), 1, 1), (7, dt.date(2020, 2, 1), 0, 1)]

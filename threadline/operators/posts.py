@@ -464,3 +464,17 @@ def answer_latency(posts: DataFrame) -> DataFrame:
         "id", F.coalesce(F.col("answers"), F.lit(0)).alias("answers"),
         _seconds_between(F.col("asked"), F.col("first_at")).alias("first_answer_seconds"),
         _seconds_between(F.col("asked"), F.col("accepted_at")).alias("accepted_answer_seconds"))
+
+
+def user_activity_by_month(posts: DataFrame) -> DataFrame:
+    """Questions and answers each user wrote per calendar month of the post's
+    creation date: ``owner_user_id, month, questions, answers`` with
+    ``month`` the first day of the month. Posts without an owner or a date
+    are left out; months without posts give no row."""
+    month = F.trunc(F.to_date("creation_date"), "month")
+    kind = F.col("post_type_id")
+    return (posts.where(F.col("owner_user_id").isNotNull() & F.col("creation_date").isNotNull()
+                        & kind.isin(QUESTION, ANSWER))
+            .groupBy("owner_user_id", month.alias("month"))
+            .agg(F.count(F.when(kind == QUESTION, 1)).alias("questions"),
+                 F.count(F.when(kind == ANSWER, 1)).alias("answers")))

@@ -134,6 +134,11 @@ def answer_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from each question to its first and to its accepted answer."""
     return ops.answer_latency(_posts(spark, folder))
 
+
+def user_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions and answers per user and calendar month."""
+    return ops.user_activity_by_month(_posts(spark, folder))
+
 # File-based jobs -----------------------------------------------------------
 
 def run_ingest(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:

@@ -209,3 +209,11 @@ LEFT JOIN firsts f ON f.id = q.id
 LEFT JOIN (SELECT id, creation_date FROM posts WHERE post_type_id = 2) a
   ON a.id = q.accepted_answer_id
 WHERE q.post_type_id = 1"""
+
+USER_ACTIVITY_BY_MONTH = POSTS_CTE + """
+SELECT owner_user_id, date_trunc('month', creation_date)::DATE AS month,
+       count(*) FILTER (WHERE post_type_id = 1)::BIGINT AS questions,
+       count(*) FILTER (WHERE post_type_id = 2)::BIGINT AS answers
+FROM posts
+WHERE owner_user_id IS NOT NULL AND creation_date IS NOT NULL AND post_type_id IN (1, 2)
+GROUP BY 1, 2"""
