@@ -8,9 +8,9 @@ are counted per (term, document). The index is flat **postings**
 Flat postings keep a frequent term's list spread over many rows and tasks;
 arrays per term (:func:`posting_lists`) are built only for export.
 
-The stop list is applied as an in-memory set (``InSet``) inside the scan's
-code-generated stage when it is small enough, with a left-anti join beyond
-that size.
+The stop list is applied as an in-memory set (``InSet``) in the same
+code-generated stage as the tokenizing when it is small enough, with a
+left-anti join beyond that size.
 """
 
 from __future__ import annotations
