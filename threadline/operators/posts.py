@@ -52,6 +52,9 @@ POST_COLUMNS: list[tuple[str, str, Callable[[Column], Column] | None]] = [
     ("body", "Body", None),
 ]
 
+# The typed columns statistics use: everything but the long text columns.
+STAT_COLUMNS = [c for c in POST_COLUMNS if c[0] not in ("title", "tags", "body")]
+
 # Attributes that must hold integers; quarantine flags malformed values.
 INT_ATTRIBUTES = ["PostTypeId", "Score", "AnswerCount", "CommentCount", "FavoriteCount",
                   "ViewCount"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators import posts as ops
-from threadline.session import scratch_path
+from threadline.session import checkpoint_root, scratch_path
 from threadline.sources.tables import post_lines
 from threadline.sources.text import read_dump, read_kv, write_kv, write_lines
 
@@ -21,6 +21,20 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ingest_posts(post_lines(spark, folder))
 
 
+def shared_posts(posts: DataFrame) -> DataFrame:
+    """``posts`` materialized once under the session's shared checkpoint
+    folder. Statistics that read posts in several branches (self-joins) use
+    it: the branches prune different columns, so Spark would otherwise run
+    the whole ingest, the parse of every line included, once per branch."""
+    checkpoint_root(posts.sparkSession)
+    return posts.checkpoint()
+
+
+def _stat_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric and date columns of the typed posts, ingested once."""
+    return shared_posts(ops.ingest_posts(post_lines(spark, folder), ops.STAT_COLUMNS))
+
+
 def ingest_post_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Typed posts, one row per id, newest attribute values winning."""
     return _posts(spark, folder)
@@ -67,12 +81,12 @@ def accepted_answer_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answers named as accepted by some question."""
-    return ops.accepted_answers(_posts(spark, folder))
+    return ops.accepted_answers(_stat_posts(spark, folder))
 
 
 def unaccepted_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answers no question names as accepted."""
-    return ops.unaccepted_answers(_posts(spark, folder))
+    return ops.unaccepted_answers(_stat_posts(spark, folder))
 
 
 def avg_answers_per_question(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +96,7 @@ def avg_answers_per_question(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_score_by_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score of accepted and of other answers."""
-    return ops.avg_score_by_acceptance(_posts(spark, folder))
+    return ops.avg_score_by_acceptance(_stat_posts(spark, folder))
 
 
 def answers_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,27 +106,27 @@ def answers_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def answers_per_question(spark: SparkSession, folder: str) -> DataFrame:
     """Answers present per question."""
-    return ops.answers_per_question(_posts(spark, folder))
+    return ops.answers_per_question(_stat_posts(spark, folder))
 
 
 def answer_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Questions whose declared answer count disagrees with the dump."""
-    return ops.answer_count_mismatch(_posts(spark, folder))
+    return ops.answer_count_mismatch(_stat_posts(spark, folder))
 
 
 def orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answers pointing to no question."""
-    return ops.orphan_answers(_posts(spark, folder))
+    return ops.orphan_answers(_stat_posts(spark, folder))
 
 
 def dangling_accepted_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted ids that are not answers of their own question."""
-    return ops.dangling_accepted_ids(_posts(spark, folder))
+    return ops.dangling_accepted_ids(_stat_posts(spark, folder))
 
 
 def user_acceptance_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Answers, accepted answers and acceptance share per user."""
-    return ops.user_acceptance_rates(_posts(spark, folder))
+    return ops.user_acceptance_rates(_stat_posts(spark, folder))
 
 
 def top_answerers(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +146,7 @@ def questions_per_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from each question to its first and to its accepted answer."""
-    return ops.answer_latency(_posts(spark, folder))
+    return ops.answer_latency(_stat_posts(spark, folder))
 
 
 def user_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +184,8 @@ def run_avg_answers(spark: SparkSession, dump_path: str, output_path: str) -> Da
 def run_avg_score(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
     """Writes the mean score of accepted and of other answers as
     ``metric<TAB>value`` lines to ``output_path``; returns them."""
-    result = ops.avg_score_by_acceptance(ops.ingest_posts(read_dump(spark, dump_path)))
+    posts = shared_posts(ops.ingest_posts(read_dump(spark, dump_path), ops.STAT_COLUMNS))
+    result = ops.avg_score_by_acceptance(posts)
     write_kv(result.coalesce(1), "metric", "value", output_path)
     return _metric_lines(spark, output_path)
 
