@@ -1,6 +1,7 @@
 """Hot keys: one question with a third of all answers, one user writing a
 third of them, one term in every document. Results must equal a brute-force
-count while adaptive execution splits the skewed partitions."""
+count, with adaptive execution free to split skewed partitions and joins to
+one-row-per-key sides taking their hot keys by broadcast."""
 
 from __future__ import annotations
 
@@ -82,3 +83,19 @@ def test_hot_term_search(skew_session):
         scores = [(-(t["common"] + t[f"rare{q}"]), doc) for doc, t in tf.items()]
         best = sorted(scores)[:10]
         assert sorted(got[q]) == [(k + 1, doc, -s) for k, (s, doc) in enumerate(best)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_partner", [True, False])
+def test_join_to_unique_equals_plain_join(spark, how, hot_partner):
+    from threadline.operators.joins import hot_keys, join_to_unique
+    # Made-up rows: key 0 holds a third of the left side, some keys are NULL.
+    left = spark.range(3000).selectExpr(
+        "id AS row", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 97 = 1 THEN NULL "
+                     "ELSE id % 200 END AS k")
+    keys = range(0 if hot_partner else 1, 150)
+    right = spark.createDataFrame([(k, f"v{k}") for k in keys], "k BIGINT, v STRING")
+    assert hot_keys(left, "k") == [0]
+    got = join_to_unique(left, right, "k", how).collect()
+    want = left.join(right, "k", how).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)

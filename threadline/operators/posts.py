@@ -10,7 +10,9 @@ lines and a hot id all reduce before the shuffle, and the result does not
 depend on line order, file boundaries or parallelism.
 
 Every statistic below is expressed on the typed posts frame with joins and
-aggregates that Catalyst plans; nothing is collected or broadcast by force.
+aggregates that Catalyst plans. The only forced broadcast is in
+:func:`~threadline.operators.joins.join_to_unique`: the partner rows of at
+most ``1 / share`` hot keys, one row each.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from threadline.functions.attributes import (
     trimmed_bigint,
     trimmed_int,
 )
+from threadline.operators.joins import join_to_unique
 
 QUESTION = 1
 ANSWER = 2
@@ -351,12 +354,12 @@ def answer_count_mismatch(posts: DataFrame) -> DataFrame:
 
 
 def orphan_answers(posts: DataFrame) -> DataFrame:
-    """Answers whose ``parent_id`` is NULL or names no question: ``id, parent_id``."""
+    """Answers whose ``parent_id`` is NULL or names no question: ``id, parent_id``.
+    A question holding many of the answers does not load one task."""
     questions = (posts.where(F.col("post_type_id") == QUESTION)
                  .select(F.col("id").alias("parent_id")))
-    return (_answers(posts).select("id", "parent_id")
-            .join(questions, "parent_id", "left_anti")
-            .select("id", "parent_id"))
+    answers = _answers(posts).select("id", "parent_id")
+    return join_to_unique(answers, questions, "parent_id", "left_anti").select("id", "parent_id")
 
 
 def dangling_accepted_ids(posts: DataFrame) -> DataFrame:
@@ -366,10 +369,11 @@ def dangling_accepted_ids(posts: DataFrame) -> DataFrame:
     questions = (posts.where((F.col("post_type_id") == QUESTION)
                              & F.col("accepted_answer_id").isNotNull())
                  .select(F.col("id").alias("question_id"), "accepted_answer_id"))
-    targets = posts.select(F.col("id").alias("target_id"),
+    targets = posts.select(F.col("id").alias("accepted_answer_id"),
+                           F.col("id").alias("target_id"),
                            F.col("post_type_id").alias("target_type"),
                            F.col("parent_id").alias("target_parent"))
-    joined = questions.join(targets, F.col("accepted_answer_id") == F.col("target_id"), "left")
+    joined = join_to_unique(questions, targets, "accepted_answer_id", "left")
     reason = (F.when(F.col("target_id").isNull(), F.lit("missing"))
               .when(F.col("target_type").isNull() | (F.col("target_type") != ANSWER),
                     F.lit("not_answer"))
@@ -461,8 +465,8 @@ def answer_latency(posts: DataFrame) -> DataFrame:
                    F.min("creation_date").alias("first_at")))
     accepted = answers.select(F.col("id").alias("accepted_answer_id"),
                               F.col("creation_date").alias("accepted_at"))
-    joined = (questions.join(firsts, "id", "left")
-              .join(accepted, "accepted_answer_id", "left"))
+    joined = (join_to_unique(questions, accepted, "accepted_answer_id", "left")
+              .join(firsts, "id", "left"))
     return joined.select(
         "id", F.coalesce(F.col("answers"), F.lit(0)).alias("answers"),
         _seconds_between(F.col("asked"), F.col("first_at")).alias("first_answer_seconds"),
