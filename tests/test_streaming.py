@@ -76,3 +76,26 @@ def test_stream_index_and_search_equal_batch(spark, workdir):
     hits = jobs.current_hits(spark, hits_out).collect()
     want = search_ops.search(index, search_ops.query_terms(search_ops.resolve_queries(log)))
     assert not diff(hits, want.collect()), diff(hits, want.collect())
+
+
+def test_running_stream_picks_up_new_files(spark, workdir):
+    lines = post_lines(spark, data_dir("sf0.001"), spread_scan=False)
+    order = ["load_no", "file", "line_no"]
+    lines.where(F.col("load_no") == 1).sortWithinPartitions(*order).write.parquet(
+        f"{workdir}/in/a1")
+    stream = jobs.read_stream(spark, f"{workdir}/in/*", jobs.LINE_SCHEMA)
+    queries = jobs.ingest_posts(stream, f"{workdir}/out", available_now=False,
+                                interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        lines.where(F.col("load_no") != 1).sortWithinPartitions(*order).write.parquet(
+            f"{workdir}/in/a2")
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = jobs.current_posts(spark, f"{workdir}/out").collect()
+    want = post_ops.ingest_posts(lines).collect()
+    assert not diff(got, want), diff(got, want)

@@ -10,8 +10,8 @@ merge ranks rows by the position carried in the data (load, file, line) or
 by time, the result does not depend on how rows are split into batches.
 
 With ``available_now`` (the default) a job processes what has landed and
-returns once done; otherwise its queries keep polling and are returned
-running.
+returns once done; otherwise its queries keep polling (every ``interval``
+where a job takes one) and are returned running.
 """
 
 from __future__ import annotations
@@ -83,7 +83,8 @@ POST_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
                             T.StructField("body", T.StringType())])
 
 
-def ingest_posts(lines: DataFrame, output: str, available_now: bool = True) -> list[StreamingQuery]:
+def ingest_posts(lines: DataFrame, output: str, available_now: bool = True,
+                 interval: str = "1 minute") -> list[StreamingQuery]:
     """Keeps the typed posts table current as dump lines stream in.
 
     The raw attribute values merge per id in the state store; each batch logs
@@ -97,12 +98,12 @@ def ingest_posts(lines: DataFrame, output: str, available_now: bool = True) -> l
         typed = post_ops.typed_posts(batch)
         write_batch(typed, f"{output}/posts", batch_id)
 
-    posts = _start(merged, output, "posts", sink, available_now=available_now)
+    posts = _start(merged, output, "posts", sink, available_now=available_now, interval=interval)
     rejected = (post_ops.rejected_post_lines(lines).writeStream.format("parquet")
                 .option("path", f"{output}/rejected")
                 .option("checkpointLocation", f"{output}/_checkpoints/rejected"))
     rejected = (rejected.trigger(availableNow=True) if available_now
-                else rejected.trigger(processingTime="1 minute")).start()
+                else rejected.trigger(processingTime=interval)).start()
     return _finish([posts, rejected], available_now)
 
 
@@ -129,7 +130,7 @@ def _ordinal(load_no: str, file: str, line_no: str) -> F.Column:
 
 
 def answers_per_user(lines: DataFrame, output: str, available_now: bool = True,
-                     ) -> list[StreamingQuery]:
+                     interval: str = "1 minute") -> list[StreamingQuery]:
     """Keeps answers-per-user counts current as dump lines stream in.
 
     A per-post state holds the latest type and owner, so a re-delivered
@@ -194,7 +195,7 @@ def answers_per_user(lines: DataFrame, output: str, available_now: bool = True,
         write_batch(summed, f"{output}/deltas", batch_id)
 
     return _finish([_start(deltas, output, "answers", sink, mode="append",
-                           available_now=available_now)], available_now)
+                           available_now=available_now, interval=interval)], available_now)
 
 
 def current_answers_per_user(spark: SparkSession, output: str) -> DataFrame:
@@ -210,7 +211,8 @@ _CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in cell_ops.
 _CELL_KEY = ["row_key", "family", "qualifier"]
 
 
-def merge_loads(lines: DataFrame, output: str, available_now: bool = True) -> list[StreamingQuery]:
+def merge_loads(lines: DataFrame, output: str, available_now: bool = True,
+                interval: str = "1 minute") -> list[StreamingQuery]:
     """Upserts the cells of streaming dump lines into the table: per cell the
     value of the latest line by load, file and line wins, in whichever batch
     it arrived. Each batch logs its changed cells to ``<output>/cells``."""
@@ -220,7 +222,8 @@ def merge_loads(lines: DataFrame, output: str, available_now: bool = True) -> li
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*cell_ops.CELL_COLUMNS), f"{output}/cells", batch_id)
 
-    return _finish([_start(merged, output, "cells", sink, available_now=available_now)],
+    return _finish([_start(merged, output, "cells", sink, available_now=available_now,
+                           interval=interval)],
                    available_now)
 
 
@@ -238,7 +241,7 @@ _POSTING_SCHEMA = T.StructType([T.StructField("term", T.StringType()),
 
 
 def build_index(corpus: DataFrame, stop_words: DataFrame, output: str,
-                available_now: bool = True) -> list[StreamingQuery]:
+                available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
     """Maintains the sharded index as corpus lines stream in: term counts
     add up across batches in the state store, and each batch logs the
     changed postings partitioned by shard to ``<output>/postings``."""
@@ -248,7 +251,8 @@ def build_index(corpus: DataFrame, stop_words: DataFrame, output: str,
         rows = batch.select("term", "doc", "tf", F.substring("term", 1, 1).alias("shard"))
         write_batch(rows, f"{output}/postings", batch_id, partition_by=["shard"])
 
-    return _finish([_start(counts, output, "postings", sink, available_now=available_now)],
+    return _finish([_start(counts, output, "postings", sink, available_now=available_now,
+                           interval=interval)],
                    available_now)
 
 
@@ -267,7 +271,8 @@ _HIT_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()),
 
 
 def search_queries(queries: DataFrame, index: DataFrame, output: str,
-                   available_now: bool = True) -> list[StreamingQuery]:
+                   available_now: bool = True, interval: str = "1 minute",
+                   ) -> list[StreamingQuery]:
     """Answers logged queries as they arrive against a fixed index.
 
     The state store keeps the winning row per query id (latest ``asked_at``,
@@ -289,7 +294,8 @@ def search_queries(queries: DataFrame, index: DataFrame, output: str,
         hits = search_ops.search(index, search_ops.query_terms(written))
         write_batch(hits, f"{output}/hits", batch_id)
 
-    return _finish([_start(resolved, output, "queries", sink, available_now=available_now)],
+    return _finish([_start(resolved, output, "queries", sink, available_now=available_now,
+                           interval=interval)],
                    available_now)
 
 
