@@ -109,3 +109,21 @@ def test_file_search_writes_ranked_hits(spark, workdir):
     got = sorted(tuple(r) for r in hits.collect())
     assert got == [(1, 1, "d1.txt", 3), (1, 2, "d2.txt", 3), (2, 1, "d2.txt", 3),
                    (2, 2, "d1.txt", 1)]
+
+
+def test_line_numbers_survive_file_splits(spark, workdir):
+    # Made-up lines of varying length; small splits cut the file in many places.
+    lines = [f"line {n} " + "x" * (n % 37) for n in range(1, 20_001)]
+    _write(f"{workdir}/big", {"load1/big.xml": lines, "load1/small.xml": ["a", "b"]})
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        got = read_lines(spark, f"{workdir}/big")
+        assert got.rdd.getNumPartitions() > 4
+        rows = {(r.file, r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set(key, old)
+    want = {("load1/big.xml", n): line for n, line in enumerate(lines, start=1)}
+    want.update({("load1/small.xml", 1): "a", ("load1/small.xml", 2): "b"})
+    assert rows == want
