@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.llm.compression import (
@@ -52,6 +52,15 @@ def fit_quality(labelled: DataFrame, label: str = "quality", **columns: object)
     return fit_binary(labelled, label, QUALITY_SEGMENTS, match=5, window=512, **columns)
 
 
+def score_column(model: BinaryModel, text: Column) -> Column:
+    """The score of a text column as a column; null counts as empty."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(texts.tolist()))
+
+    return score(F.coalesce(text, F.lit("")))
+
+
 def score_texts(docs: DataFrame, model: BinaryModel, keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5) for every row.
 
