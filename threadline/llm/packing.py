@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadline.llm.tokens import WordTokens
+from threadline.llm.tokens import word_tokens
 from threadline.session import scratch_path
 
 #: Texts tokenized at once; bounds a task's memory whatever the batch size.
@@ -139,7 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, text:
             yield part
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTokens(definition)
+        table = word_tokens(definition)
         seen, task = np.zeros(size + 1, dtype=np.int64), TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch):

@@ -8,7 +8,8 @@ is several times faster than tokenizing every text.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -68,8 +69,14 @@ class WordTokens:
         if len(self.words) > self.remembered:
             self.words = {"": b""}
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(split)) - self.chunks.keys()
+        new = set(filterfalse(self.chunks.__contains__, chain.from_iterable(split)))
         if new:
             self._learn(new)
         known = self.chunks.__getitem__
         return [b"".join(map(known, chunks)) for chunks in split]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The table of a tokenizer definition, kept for later tasks of the same Python process."""
+    return WordTokens(definition)
