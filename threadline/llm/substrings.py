@@ -33,7 +33,7 @@ def _anchors(hashes: np.ndarray, block: int) -> np.ndarray:
 
 
 def _shared_anchors(docs: DataFrame, width: int) -> DataFrame:
-    """Anchors of blocks that a window of a later document probes."""
+    """Anchors that several documents have; ``hit`` if a later document's window probes a block with it."""
     block = width // 2
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,8 +54,9 @@ def _shared_anchors(docs: DataFrame, width: int) -> DataFrame:
 
     found = docs.mapInPandas(probe, "anchor long, doc_id long, block boolean")
     return (found.groupBy("anchor")
-            .agg(F.min(F.when(F.col("block"), F.col("doc_id"))).alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last").select("anchor"))
+            .agg(F.min(F.when(F.col("block"), F.col("doc_id"))).alias("block"), F.min("doc_id").alias("first"),
+                 F.max("doc_id").alias("last"))
+            .where("first < last").select("anchor", F.expr("coalesce(block < last, false)").alias("hit")))
 
 
 def _slices(batch: pd.DataFrame, chars: int = 4_000_000) -> Iterator[tuple[list[int], list[str]]]:
@@ -65,8 +66,11 @@ def _slices(batch: pd.DataFrame, chars: int = 4_000_000) -> Iterator[tuple[list[
         yield part["doc_id"].tolist(), part["text"].tolist()
 
 
-def _passages(docs: DataFrame, anchors: KeyFilter, width: int) -> DataFrame:
-    """Hash and position of every passage around a window whose anchor is shared."""
+def _passages(docs: DataFrame, hits: KeyFilter, shared: KeyFilter, width: int) -> DataFrame:
+    """Hash and position of every passage that may repeat.
+
+    It holds a window that hit a block, and other documents have the anchors of all its windows.
+    """
     block = width // 2
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,8 +82,9 @@ def _passages(docs: DataFrame, anchors: KeyFilter, width: int) -> DataFrame:
                     if len(words) < width:
                         continue
                     hashes = word_hashes(words)
-                    hit = np.r_[0, np.cumsum(anchors.holds(_anchors(hashes, block)))]
-                    inside = np.flatnonzero(hit[width - block + 1:] > hit[:len(words) - width + 1])
+                    anchors, n = _anchors(hashes, block), width - block + 1
+                    hit, alone = (np.r_[0, np.cumsum(x)] for x in (hits.holds(anchors), ~shared.holds(anchors)))
+                    inside = np.flatnonzero((hit[n:] > hit[:-n]) & (alone[n:] == alone[:-n]))
                     if len(inside):
                         parts.append((window_hashes(hashes, width)[inside], np.full(len(inside), doc_id), inside))
                 if parts:
@@ -95,9 +100,12 @@ def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     ``docs`` holds ``doc_id`` (unique) and ``text`` (not null).
     """
     spark = docs.sparkSession
-    anchors = KeyFilter.of(_shared_anchors(docs, width), "anchor")
+    path = scratch_path(spark, "shared-anchors")
+    _shared_anchors(docs, width).write.parquet(path)
+    anchors = spark.read.parquet(path)
+    hits, shared = KeyFilter.of(anchors.where("hit"), "anchor"), KeyFilter.of(anchors, "anchor")
     path = scratch_path(spark, "passages")
-    _passages(docs, anchors, width).write.parquet(path)
+    _passages(docs, hits, shared, width).write.parquet(path)
     passages = spark.read.parquet(path)
     firsts_path = scratch_path(spark, "first-passages")
     (passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
