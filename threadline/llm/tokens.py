@@ -21,7 +21,7 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 class WordTokens:
     """Little-endian 32-bit ids of whole texts, for tokenizers that mark word ends with ``</w>``."""
 
-    def __init__(self, definition: str, remembered: int = 500_000) -> None:
+    def __init__(self, definition: str, remembered: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
