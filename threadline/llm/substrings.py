@@ -12,8 +12,8 @@ with about one row per eight words instead of one per word.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -135,21 +135,31 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, text: str = "text
     starts = docs.sparkSession.read.parquet(path)
     touched = KeyFilter.of(starts.select(F.xxhash64("doc_id").alias("key")), "key")
 
-    def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cleaned(ids: pd.Series, texts: pd.Series, starts: Iterable) -> pd.DataFrame:
+        rows = []
+        for doc_id, content, repeats in zip(ids, texts, starts):
+            words = content.encode().split()
+            kept = words if repeats is None else without_repeats(words, np.asarray(repeats), width)
+            rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
+
+    def untouched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[~touched.holds(batch["key"].to_numpy(np.int64).view(np.uint64))]
+            for first in range(0, len(batch), 1000):
+                part = batch.iloc[first:first + 1000]
+                yield cleaned(part["doc_id"], part["text"], repeat(None))
+
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, content, repeats in zip(batch["doc_id"], batch["text"], batch["starts"]):
-                words = content.encode().split()
-                kept = words if repeats is None else without_repeats(words, np.asarray(repeats), width)
-                rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
+            for first in range(0, len(batch), 1000):
+                part = batch.iloc[first:first + 1000]
+                yield cleaned(part["doc_id"], part["text"], part["starts"])
 
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
     keyed = narrow.withColumn("key", F.xxhash64("doc_id"))
-    maybe = touched.test("key")
-    untouched = keyed.where(~maybe).select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))
-    joined = keyed.where(maybe).select("doc_id", "text").join(starts, "doc_id", "left")
-    return untouched.mapInPandas(cleaned, schema).unionByName(joined.mapInPandas(cleaned, schema))
+    maybe = keyed.where(touched.test("key")).select("doc_id", "text").join(starts, "doc_id", "left")
+    return keyed.mapInPandas(untouched, schema).unionByName(maybe.mapInPandas(joined, schema))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
