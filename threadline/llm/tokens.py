@@ -21,7 +21,7 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 class WordTokens:
     """Little-endian 32-bit ids of whole texts, for tokenizers that mark word ends with ``</w>``."""
 
-    def __init__(self, definition: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, definition: str, remembered: int = 600_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -36,7 +36,8 @@ class WordTokens:
 
     def _learn_words(self, words: list[str]) -> None:
         """Tokenizes all words in one call and cuts the ids where a word ends."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        joined = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, dtype="<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) != len(words):
             self.words.update(zip(words, self._encode(words)))
@@ -66,7 +67,7 @@ class WordTokens:
         """The ids of each text as bytes, four per id."""
         if len(self.chunks) > self.remembered:
             self.chunks = {"": b""}
-        if len(self.words) > self.remembered:
+        if len(self.words) > self.remembered // 2:
             self.words = {"": b""}
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = set(filterfalse(self.chunks.__contains__, chain.from_iterable(split)))
