@@ -50,8 +50,8 @@ def segment_bounds(length: Column, segments: int) -> list[tuple[Column, Column]]
     return bounds
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes of a line's own segments, and of its substrings that may be segments of a similar line.
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
+    """Hashes of a line's own segments, then of its other substrings that may be segments of a similar line.
 
     The similar line is as long or up to ``edits`` characters shorter. If it is ``shorter`` by some
     characters, its segment ``number`` can only stand where the edits before and after it allow.
@@ -61,13 +61,14 @@ def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Colu
 
     own = [hashed(length, number, start, size)
            for number, (start, size) in enumerate(segment_bounds(length, edits + 1))]
-    probes = []
+    others = []
     for shorter in range(edits + 1):
         for number, (start, size) in enumerate(segment_bounds(length - shorter, edits + 1)):
             lowest = max(-number, shorter - (edits - number))
             highest = min(number, shorter + (edits - number))
-            probes += [hashed(length - shorter, number, start + shift, size) for shift in range(lowest, highest + 1)]
-    return F.array(*own), F.array(*probes)
+            others += [hashed(length - shorter, number, start + shift, size)
+                       for shift in range(lowest, highest + 1) if shorter or shift]
+    return F.array(*own, *others)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -121,17 +122,15 @@ def _lines(docs: DataFrame, shortest: int) -> DataFrame:
 
 def _similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Both orders of each pair of different lines within the edits: ``line_id`` and ``other``."""
-    own, probes = segment_keys(F.col("line"), F.length("line"), edits)
-    sides = F.array(*[F.struct(F.lit(probe).alias("probe"), keys.alias("keys"))
-                      for probe, keys in ((False, own), (True, probes))])
-    segments = (lines.select("line_id", F.explode(sides).alias("side"))
-                .select("line_id", "side.probe", F.explode("side.keys").alias("segment")))
+    keys = segment_keys(F.col("line"), F.length("line"), edits)
+    segments = _stored(lines.select("line_id", F.posexplode(keys).alias("number", "segment"))
+                       .select("line_id", "segment", (F.col("number") <= edits).alias("own")), "line-segments")
     shared = (segments.groupBy("segment").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
               .where("low < high").select("segment"))
     rows = _stored(_marked(segments, "segment", _stored(shared, "shared-segments")).where("maybe")
-                   .select("segment", "line_id", "probe").distinct(), "segments")
-    index = rows.where("not probe").select("segment", F.col("line_id").alias("other"))
-    pairs = _stored(rows.where("probe").join(index, "segment").where("line_id <> other")
+                   .select("segment", "line_id", "own").distinct(), "segments")
+    index = rows.where("own").select("segment", F.col("line_id").alias("other"))
+    pairs = _stored(rows.join(index, "segment").where("line_id <> other")
                     .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
                     .distinct(), "line-pairs")
     wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "wanted-lines")
