@@ -3,8 +3,10 @@
 Only DataFrame functions are used. Lines are compared by a segment-partition join: a line is split
 into one segment more than the edits allowed, so a similar line holds at least one segment unchanged,
 at nearly the same place. The index has every segment under its line length and number; a line looks
-up the substrings that can be a segment of an equally long or slightly shorter line. Pairs found this
-way are confirmed by a banded edit distance that keeps one column of the band in the bits of a number.
+up the substrings that can be a segment of an equally long or slightly shorter line. For one edit, lines
+that found a partner are then keyed by all but one of eight pieces, so that many lines with a common half
+don't all meet. Pairs found this way are confirmed by a banded edit distance that keeps one column of the
+band in the bits of a number, over the part between their common start and end.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from threadline.session import scratch_path
 
 #: Bits of the filter that tells rows which surely have no partner from others.
 _FILTER_BITS = 24
+#: Pieces of which one may differ in lines that are to be compared.
+_PIECES = 8
 
 
 def _stored(frame: DataFrame, label: str) -> DataFrame:
@@ -71,13 +75,50 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*own, *others)
 
 
+def remainder_keys(line: Column, length: Column) -> Column:
+    """Hashes of a line without each of its pieces: its own, then those a line one character shorter may have.
+
+    Two lines one edit apart differ within one piece, so the rest is the same.
+    """
+    def rest(of: Column, number: int, start: Column, size: Column) -> Column:
+        after = start + size
+        return F.xxhash64(of, F.lit(number), F.substring(line, F.lit(1), start - 1),
+                          F.substring(line, after, F.greatest(length - after + 1, F.lit(0))))
+
+    own = [rest(length, n, *bounds) for n, bounds in enumerate(segment_bounds(length, _PIECES))]
+    shorter = [rest(length - 1, n, start, size + 1)
+               for n, (start, size) in enumerate(segment_bounds(length - 1, _PIECES))]
+    return F.array(*own, *shorter)
+
+
+def _common_start(a: Column, b: Column) -> Column:
+    """Length of the longest common start, doubling down from large steps; nothing is compared twice."""
+    shorter = F.least(F.length(a), F.length(b))
+
+    def step(known: Column, size: Column) -> Column:
+        same = F.substring(a, known + 1, size) == F.substring(b, known + 1, size)
+        return F.when(known + size > shorter, known).when(same, known + size).otherwise(known)
+
+    return F.aggregate(F.array(*[F.lit(1 << n) for n in range(29, -1, -1)]), F.lit(0), step)
+
+
+def differing_middles(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with both texts cut to what lies between their common start and common end."""
+    for _ in range(2):
+        start = _common_start(F.col(a), F.col(b))
+        pairs = pairs.withColumn("_start", start + 1)
+        pairs = (pairs.withColumn(a, F.reverse(F.expr(f"substring({a}, _start)")))
+                 .withColumn(b, F.reverse(F.expr(f"substring({b}, _start)"))).drop("_start"))
+    return pairs
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two lines are at most ``edits`` insertions, deletions or substitutions apart.
 
     The band holds the ``2 * edits + 1`` diagonals around the main one, a bit for each. ``vp`` and
     ``vn`` mark where the distance grows or falls from row to row; a bit of ``same`` says that the
     distance did not grow along its diagonal. The distance is the number of times it grew along the
-    diagonal that ends in the last cell. Lines must not hold a line break, which pads the band.
+    diagonal that ends in the last cell; no more columns are computed once it is too large. Lines must not hold a line break, which pads the band.
     """
     width = 2 * edits + 1
     band = F.lit((1 << width) - 1).cast("long")
@@ -93,7 +134,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             found = found + F.when(F.get(rows, j + d) == letter, number(1 << d)).otherwise(number(0))
         return found
 
-    def advance(state: Column, match: Column) -> Column:
+    def advance(state: Column, place: Column) -> Column:
+        return F.when(state["grown"] > edits, state).otherwise(
+            F.transform(F.array(matches(place["letter"], place["j"])), lambda match: moved_on(state, match))[0])
+
+    def moved_on(state: Column, match: Column) -> Column:
         vp, vn = state["vp"], state["vn"]
         same = (match.bitwiseAND(vp) + vp).bitwiseXOR(vp).bitwiseOR(match).bitwiseOR(vn).bitwiseAND(band)
 
@@ -109,7 +154,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
     start = F.struct(number(((1 << (edits + 1)) - 1) << edits).alias("vp"), number(0).alias("vn"),
                      F.lit(0).alias("grown"))
-    grown = F.aggregate(F.transform(F.split(b, ""), matches), start, advance, lambda state: state["grown"])
+    grown = F.aggregate(
+        F.transform(F.split(b, ""), lambda letter, j: F.struct(letter.alias("letter"), j.alias("j"))), start, advance, lambda state: state["grown"])
     return F.when(F.abs(slant) > edits, F.lit(False)).when(b == "", F.lit(True)).otherwise(
         F.greatest(slant, F.lit(0)) + grown <= edits)
 
@@ -129,17 +175,22 @@ def _similar_lines(lines: DataFrame, edits: int) -> DataFrame:
               .where("low < high").select("segment"))
     rows = _stored(_marked(segments, "segment", _stored(shared, "shared-segments")).where("maybe")
                    .select("segment", "line_id", "own").distinct(), "segments")
+    wanted = _stored(rows.select("line_id").distinct(), "wanted-lines")
+    texts = (_marked(lines.select("line_id", "line"), "line_id", wanted).where("maybe").join(wanted, "line_id")
+             .groupBy("line_id").agg(F.first("line").alias("line")))
+    texts = _stored(texts, "line-texts")
+    if edits == 1:
+        rows = _stored(texts.select("line_id", F.posexplode(remainder_keys(F.col("line"), F.length("line")))
+                                    .alias("number", "segment"))
+                       .select("segment", "line_id", (F.col("number") < _PIECES).alias("own")), "line-remainders")
     index = rows.where("own").select("segment", F.col("line_id").alias("other"))
     pairs = _stored(rows.join(index, "segment").where("line_id <> other")
                     .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
                     .distinct(), "line-pairs")
-    wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "wanted-lines")
-    texts = (_marked(lines.select("line_id", "line"), "line_id", wanted).where("maybe").join(wanted, "line_id")
-             .groupBy("line_id").agg(F.first("line").alias("line")))
-    texts = _stored(texts, "line-texts")
-    close = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
-             .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-             .where(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"))
+    both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
+             .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b"))
+    close = _stored(differing_middles(both, "x", "y"), "line-differences").where(
+        within_edits(F.col("x"), F.col("y"), edits)).select("a", "b")
     return close.select(F.explode(F.array(F.struct(F.col("a").alias("line_id"), F.col("b").alias("other")),
                                           F.struct(F.col("b").alias("line_id"), F.col("a").alias("other"))))
                         .alias("pair")).select("pair.*")
