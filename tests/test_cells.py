@@ -88,3 +88,19 @@ def test_upsert_applies_loads_once_per_output(spark, workdir):
     again = table.upsert_loads(spark, store, lines, out).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert len([p for p in os.listdir(out) if p.startswith("table-")]) == 1
+
+
+def test_upsert_adds_later_loads_and_survives_a_stop(spark, workdir):
+    import os
+    from threadline.sources.tables import post_cells
+    folder = data_dir("odd")
+    store = f"{workdir}/store"
+    table.import_store(spark, post_cells(spark, folder), store)
+    lines = post_lines(spark, folder)
+    whole = table.upsert_loads(spark, store, lines, f"{workdir}/whole").collect()
+    out = f"{workdir}/steps"
+    os.makedirs(f"{out}/commits/_temporary/0")  # what a stopped commit leaves
+    first = table.upsert_loads(spark, store, lines.where("load_no = 1"), out).collect()
+    assert len(first) < len(whole)
+    later = table.upsert_loads(spark, store, lines.where("load_no > 1"), out).collect()
+    assert sorted(map(tuple, later)) == sorted(map(tuple, whole))

@@ -78,6 +78,12 @@ def test_file_bulk_load(spark, workdir):
     assert score == ["3"]
 
 
+def test_bulk_load_of_a_folder_without_loads(spark, workdir):
+    _write(f"{workdir}/dump", {"Posts.xml": ['  <row Id="7" PostTypeId="1" Score="5" />']})
+    cells = table.run_bulk_load(spark, f"{workdir}/dump", f"{workdir}/table").collect()
+    assert {(r.row_key, r.qualifier, r.value) for r in cells} >= {("7", "Score", "5"), ("7", "PostTypeId", "1")}
+
+
 def test_file_index_equals_table_index(spark, workdir):
     # Made-up corpus: two files share a base name and so form one document.
     _write(f"{workdir}/corpus", {"a/doc1.txt": ["The cat sat.", "cat-like"],

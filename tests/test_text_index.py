@@ -38,13 +38,11 @@ def test_stop_words_drop_before_cleaning(spark):
     assert got == [("d1", "cat"), ("d1", "the"), ("d2", "ab")]
 
 
-def test_stop_word_join_path_equals_set_path(spark, monkeypatch):
-    folder = data_dir("odd")
-    docs, words = corpus_lines(spark, folder), stop_words(spark, folder)
-    by_set = index_ops.build_index(docs, words).collect()
-    monkeypatch.setattr(index_ops, "STOP_SET_LIMIT", 1)
-    by_join = index_ops.build_index(docs, words).collect()
-    assert sorted(map(tuple, by_set)) == sorted(map(tuple, by_join))
+def test_stop_words_are_exact_and_repeats_do_no_harm(spark):
+    tokens = spark.createDataFrame([("d", "the"), ("d", "The"), ("d", "cat"), ("d", "of")], "doc STRING, token STRING")
+    words = spark.createDataFrame([("the",), ("the",), ("of ",), (None,)], "word STRING")
+    kept = index_ops.drop_stop_words(tokens, words)
+    assert sorted(map(tuple, kept.collect())) == [("d", "The"), ("d", "cat"), ("d", "of")]
 
 
 def test_posting_lists_match_brute_force(spark):

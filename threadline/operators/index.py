@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 from threadline.functions.text import clean_term, has_whitespace, shard_of, split_tokens
 from threadline.operators.posts import top_rows
 
-# Largest stop list applied as an in-memory set; longer lists use a join.
-STOP_SET_LIMIT = 100_000
-
 INDEX_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("doc", T.StringType()),
@@ -41,14 +38,8 @@ def tokenize(docs: DataFrame, text: str = "line") -> DataFrame:
 
 def drop_stop_words(tokens: DataFrame, stop_words: DataFrame, column: str = "token") -> DataFrame:
     """Removes rows whose ``column`` equals a stop word exactly (no trimming,
-    case-sensitive). The list is collected only when it has at most
-    ``STOP_SET_LIMIT`` rows; a longer list is applied by an anti-join."""
-    words = stop_words.select(F.col("word")).where(F.col("word").isNotNull())
-    sample = [r.word for r in words.limit(STOP_SET_LIMIT + 1).collect()]
-    if len(sample) <= STOP_SET_LIMIT:
-        listed = sorted(set(sample))
-        return tokens.where(~F.col(column).isin(listed)) if listed else tokens
-    return tokens.join(words.distinct().withColumnRenamed("word", column), column, "left_anti")
+    case-sensitive). An anti-join, so Spark broadcasts the list while it is small."""
+    return tokens.join(stop_words.select(F.col("word").alias(column)), column, "left_anti").select(*tokens.columns)
 
 
 def clean_tokens(tokens: DataFrame, column: str = "token") -> DataFrame:

@@ -81,30 +81,46 @@ def upsert_loads(spark: SparkSession, store_path: str, lines: DataFrame, output_
                  ) -> DataFrame:
     """Brings a stored table up to date with dump loads, writing a new table.
 
-    Every attempt writes its table to a fresh folder below ``output_path``;
-    the commit record ``<output_path>/commit`` (the loads applied and the
-    table's location) is written last. Running again after a stop returns
-    the committed table and never applies a load twice; an attempt that
-    stopped before committing is redone from the unchanged inputs.
+    Each run applies the loads of ``lines`` that the last committed table below
+    ``output_path`` lacks, and returns that table if there are none. It writes
+    to a fresh folder and then adds one row to ``<output_path>/commits``: the
+    loads applied so far and the table's location. A run that stops before that
+    row is complete changes nothing, and running again redoes it.
+
+    A load older than one already applied can't go on top of it. The table is
+    then built anew from the store, for which ``lines`` must hold every load.
     """
-    committed = _committed_table(spark, output_path)
-    if committed is not None:
-        return _stored_cells(spark, committed)
+    given = {row.load_no for row in lines.select("load_no").distinct().collect()}
+    number, applied, base = _last_commit(spark, output_path) or (0, set(), store_path)
+    new = given - applied
+    if number and not new:
+        return _stored_cells(spark, base)
+    if applied and min(new) < max(applied):
+        if applied - given:
+            raise ValueError(f"load {min(new)} is older than an applied one; pass the lines of all loads")
+        base, new = store_path, given
+    merged = ops.merge_cells(_stored_cells(spark, base),
+                             ops.dump_layer(lines.where(F.col("load_no").isin(sorted(new)))))
     table_path = f"{output_path}/table-{uuid.uuid4().hex[:12]}"
-    merged = ops.merge_cells(_stored_cells(spark, store_path), ops.dump_layer(lines))
     ops.write_table(merged, table_path)
-    (lines.select("load_no").distinct().withColumn("table", F.lit(table_path))
-     .coalesce(1).write.parquet(f"{output_path}/commit"))
+    (spark.createDataFrame([(number + 1, sorted(applied | given), table_path)], _COMMIT)
+     .coalesce(1).write.mode("append").parquet(f"{output_path}/commits"))
     return _stored_cells(spark, table_path)
 
 
-def _committed_table(spark: SparkSession, output_path: str) -> str | None:
-    """Location of the committed table below ``output_path``, if any."""
+_COMMIT = "number int, loads array<int>, table string"
+
+
+def _last_commit(spark: SparkSession, output_path: str) -> tuple[int, set[int], str] | None:
+    """Number, applied loads and location of the newest committed table, if any."""
     try:
-        record = spark.read.parquet(f"{output_path}/commit").select("table").limit(1).collect()
-    except AnalysisException:
+        record = (spark.read.schema(_COMMIT).parquet(f"{output_path}/commits")
+                  .orderBy(F.desc("number")).first())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return record[0].table if record else None
+    return (record.number, set(record.loads), record.table) if record else None
 
 
 def upsert_loads_into_cell_store(spark: SparkSession, folder: str) -> DataFrame:
