@@ -159,14 +159,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.4
     ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``,
     ``score`` (best share of the item's own BM25 score in a passage), ``question_overlap`` and
     ``answer_overlap`` (shares of five-word runs found in the document), both at least ``overlap``.
-    A part without words counts as found; items without words, and null or empty texts, match nothing.
+    A part without words counts as found; items without words, and null or empty texts, match nothing, nor do rows without an id.
     """
     parts = [(row.item_id, words_of(row.question), words_of(row.answer))
              for row in items.select("item_id", "question", "answer").toLocalIterator()]
     parts = [part for part in parts if part[1] or part[2]]
     schema = docs.select("doc_id").schema.add(items.schema["item_id"]).add("score", "double").add(
         "question_overlap", "double").add("answer_overlap", "double")
-    narrow = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    narrow = docs.where("doc_id is not null").select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
     holding = Counter(term for _, question, answer in parts for term in {*question, *answer})
     mean = sum(len(question) + len(answer) for _, question, answer in parts) / max(1, len(parts))
 

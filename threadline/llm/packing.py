@@ -155,7 +155,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, text:
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
                                                   "task", "rank"])
 
-    return docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")).mapInPandas(
+    return docs.where("doc_id is not null").select("doc_id", F.coalesce(text, F.lit("")).alias("text")).mapInPandas(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, rank long")
 
 
@@ -163,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
                    text: str = "text") -> DataFrame:
     """Every piece of every document with its sequence and its offset there.
 
-    Repeated documents are packed each. An empty table gives no rows. ``tokenizer`` is the path
+    Repeated documents are packed each; rows without an id are left out. An empty table gives no rows. ``tokenizer`` is the path
     of a tokenizer file the calling process can read.
     """
     spark = docs.sparkSession

@@ -221,9 +221,10 @@ def similar_groups(docs: DataFrame, similarity: int = SIMILARITY, text: str = "t
 
     Documents link when their sets of distinct five-word shingles (lower-cased A-Z) have at least
     ``similarity`` hundredths in common; links reach on. A text with fewer words is one shingle.
-    Null texts and texts without words are linked with nothing. ``doc_id`` must be unique.
+    Null texts and texts without words are linked with nothing; rows without an id are left out. ``doc_id`` must be unique.
     """
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    narrow = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     described = _stored(_described(narrow), "shingled")
     shared = _stored(_shared_signatures(described), "shared-signatures")
     sketches = (described.select("node", "sketch").join(shared.select("node").distinct(), "node")

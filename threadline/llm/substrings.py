@@ -126,10 +126,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, text: str = "text
     """Each document's ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by one space.
 
     A word goes if it lies in a run of ``width`` words that also occurs in a document with a
-    smaller id. Runs are judged on the input. Null and empty texts have no words. ``doc_id`` must
+    smaller id. Runs are judged on the input. Null and empty texts have no words; rows without an id are left out. ``doc_id`` must
     be unique; other columns of ``docs`` are ignored.
     """
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    narrow = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     path = scratch_path(docs.sparkSession, "repeated-passages")
     repeated_passages(narrow, width).write.parquet(path)
     starts = docs.sparkSession.read.parquet(path)
