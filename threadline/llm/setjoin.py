@@ -31,9 +31,9 @@ SIMILARITY = 75
 #: Signatures of a set in one band.
 PARTS = 48
 #: Values of a sketch, and the share of equal ones below which a pair can't reach the threshold:
-#: at a similarity of 0.75, fewer than one pair in 10^5 falls below.
-SKETCH = 64
-SKETCH_SHARE = 0.45
+#: at a similarity of 0.75, about one pair in 10^6 falls below.
+SKETCH = 256
+SKETCH_SHARE = 0.62
 #: Nodes of a group compared with each other at once.
 BLOCK = 2000
 
@@ -74,12 +74,13 @@ def signatures(own: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
-    """For each of 64 equal ranges of hashes the smallest hash there, cut to 32 bits; 0 for an empty range."""
+    """For each of 256 equal ranges of hashes the smallest hash there, cut to a byte; 0 for an empty range."""
     scrambled = np.sort(mix(own ^ np.uint64(0x5BD1E995)))
-    at = np.searchsorted(scrambled, np.arange(SKETCH, dtype=np.uint64) << np.uint64(58))
+    ranges = np.arange(SKETCH, dtype=np.uint64)
+    at = np.searchsorted(scrambled, ranges << np.uint64(56))
     smallest = scrambled[np.minimum(at, len(scrambled) - 1)]
-    there = (at < len(scrambled)) & (smallest >> np.uint64(58) == np.arange(SKETCH, dtype=np.uint64))
-    return np.where(there, smallest.astype(np.uint32) | np.uint32(1), 0).astype(np.uint32)
+    there = (at < len(scrambled)) & (smallest >> np.uint64(56) == ranges)
+    return np.where(there, np.maximum(smallest.astype(np.uint8), 1), 0).astype(np.uint8)
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     def agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                x, y = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(-1, SKETCH) for c in ("x", "y"))
+                x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, SKETCH) for c in ("x", "y"))
                 yield batch.loc[_share(x, y) >= SKETCH_SHARE, ["a", "b"]]
 
     both = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
@@ -189,7 +190,7 @@ def _unsettled_pairs(shared: DataFrame, components: DataFrame, sketches: DataFra
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         nodes, component = group["node"].to_numpy(np.int64), group["component"].to_numpy(np.int64)
-        x = np.frombuffer(b"".join(group["sketch"]), np.uint32).reshape(-1, SKETCH)
+        x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SKETCH)
         found = []
         for i in range(len(nodes) - 1):
             rest = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
