@@ -199,8 +199,14 @@ def train_binary(texts: list[str], labels: list[int], how: Segments, match: int,
 
 
 def bounded_sample(labelled: DataFrame, id_col: str, bound: int) -> pd.DataFrame:
-    """At most ``bound`` rows, always the same ones: those whose hashed ids are smallest."""
-    return (labelled.orderBy(F.xxhash64(id_col), F.col(id_col)).limit(bound)).toPandas()
+    """At most ``bound`` rows, always the same ones: those whose hashed ids are smallest.
+
+    The largest hash wanted is found from the ids alone, so that only texts of the sample are
+    shuffled and brought to the driver.
+    """
+    place = F.xxhash64(id_col)
+    last = labelled.select(place.alias("place")).orderBy("place").limit(bound).agg(F.max("place")).first()[0]
+    return labelled.where(place <= F.lit(last)).orderBy(place, F.col(id_col)).limit(bound).toPandas()
 
 
 def fold(doc_id: str, folds: int) -> Column:
