@@ -23,7 +23,7 @@ from threadline.llm.tokens import word_tokens
 from threadline.session import scratch_path
 
 #: Texts tokenized at once; bounds a task's memory whatever the batch size.
-_SLICE_CHARS = 4_000_000
+_SLICE_CHARS = 1_000_000
 
 
 def combinations(counts: np.ndarray, most: int = 40_000) -> np.ndarray:
