@@ -8,9 +8,8 @@ are counted per (term, document). The index is flat **postings**
 Flat postings keep a frequent term's list spread over many rows and tasks;
 arrays per term (:func:`posting_lists`) are built only for export.
 
-The stop list is applied as an in-memory set (``InSet``) in the same
-code-generated stage as the tokenizing when it is small enough, with a
-left-anti join beyond that size.
+Stop words are removed by a left-anti join, which Spark runs as a broadcast
+while the list is small.
 """
 
 from __future__ import annotations
@@ -145,6 +144,32 @@ def read_index_text(spark: SparkSession, path: str) -> DataFrame:
     return parse_index_text(raw.select("shard", F.col("value").alias("line")))
 
 
+def index_entries(lines: DataFrame) -> DataFrame:
+    """Every entry of index text lines (``line``): ``term, entry, doc, tf``.
+
+    A line splits at its first tab, its entries on spaces, an entry at its last
+    colon. ``doc`` is NULL for what can't be used: an entry without a colon, a
+    document or an INT frequency, and a line without a tab (``entry`` is the line).
+    """
+    tab = F.instr("line", "\t")
+    pieces = F.filter(F.split(F.substr(F.col("line"), tab + 1), " "), lambda e: e != "")
+    entries = lines.select(F.when(tab > 0, F.substr(F.col("line"), F.lit(1), tab - 1)).alias("term"),
+                           F.explode(F.when(tab > 0, pieces).otherwise(F.array("line"))).alias("entry"))
+    pattern = r"(?s)\A(.+):([0-9]+)\z"
+    tf = F.regexp_extract("entry", pattern, 2).try_cast("int")
+    return entries.select("term", "entry",
+                          F.when(F.col("term").isNotNull() & tf.isNotNull(),
+                                 F.regexp_extract("entry", pattern, 1)).alias("doc"), tf.alias("tf"))
+
+
+def merged_postings(entries: DataFrame) -> DataFrame:
+    """The usable entries as an index, frequencies of one term and document
+    added up: ``shard, term, doc, tf``."""
+    return (entries.where(F.col("doc").isNotNull()).groupBy("term", "doc")
+            .agg(F.sum(F.col("tf").cast("bigint")).alias("tf"))
+            .select(shard_of(F.col("term")).alias("shard"), "term", "doc", "tf"))
+
+
 def term_count_lines(index: DataFrame) -> DataFrame:
     """``term<TAB>doc:tf`` lines, the hand-off format between indexing stages:
     ``line``. Documents with white space in their names are left out."""

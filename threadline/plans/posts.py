@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadline.operators import posts as ops
 from threadline.session import checkpoint_root, scratch_path
 from threadline.sources.tables import post_lines
-from threadline.sources.text import read_dump, read_kv, write_kv, write_lines
+from threadline.sources.text import read_dump, read_dump_in_order, read_kv, write_kv, write_lines
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +162,8 @@ def run_ingest(spark: SparkSession, dump_path: str, output_path: str) -> DataFra
     hold ``<row`` but no valid Id, with file and line number, to
     ``<output_path>/rejected``; returns the written posts table.
     """
-    lines = read_dump(spark, dump_path)
-    ops.ingest_posts(lines).write.parquet(f"{output_path}/posts")
-    ops.rejected_post_lines(lines).write.parquet(f"{output_path}/rejected")
+    ops.ingest_posts(read_dump_in_order(spark, dump_path)).write.parquet(f"{output_path}/posts")
+    ops.rejected_post_lines(read_dump(spark, dump_path)).write.parquet(f"{output_path}/rejected")
     return spark.read.parquet(f"{output_path}/posts")
 
 
@@ -176,7 +175,7 @@ def _metric_lines(spark: SparkSession, path: str) -> DataFrame:
 def run_avg_answers(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
     """Writes ``Average_no_of_answers<TAB>mean`` for the dump files below
     ``dump_path`` to ``output_path`` (which must not exist); returns it."""
-    result = ops.avg_answers_per_question(ops.ingest_posts(read_dump(spark, dump_path)))
+    result = ops.avg_answers_per_question(ops.ingest_posts(read_dump_in_order(spark, dump_path)))
     write_kv(result.coalesce(1), "metric", "value", output_path)
     return _metric_lines(spark, output_path)
 
@@ -184,7 +183,7 @@ def run_avg_answers(spark: SparkSession, dump_path: str, output_path: str) -> Da
 def run_avg_score(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
     """Writes the mean score of accepted and of other answers as
     ``metric<TAB>value`` lines to ``output_path``; returns them."""
-    posts = shared_posts(ops.ingest_posts(read_dump(spark, dump_path), ops.STAT_COLUMNS))
+    posts = shared_posts(ops.ingest_posts(read_dump_in_order(spark, dump_path), ops.STAT_COLUMNS))
     result = ops.avg_score_by_acceptance(posts)
     write_kv(result.coalesce(1), "metric", "value", output_path)
     return _metric_lines(spark, output_path)
@@ -193,7 +192,7 @@ def run_avg_score(spark: SparkSession, dump_path: str, output_path: str) -> Data
 def run_answers_per_user(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
     """Writes ``user<TAB>count`` lines in ascending user order to
     ``output_path``; returns them, ordered."""
-    result = ops.answers_per_user(ops.ingest_posts(read_dump(spark, dump_path)))
+    result = ops.answers_per_user(ops.ingest_posts(read_dump_in_order(spark, dump_path)))
     write_kv(result, "owner_user_id", "answers", output_path)
     kv = read_kv(spark, output_path)
     return (kv.select(F.col("key").cast("bigint").alias("owner_user_id"),

@@ -20,7 +20,7 @@ from threadline.operators import posts as post_ops
 from threadline.plans.posts import write_metric_lines
 from threadline.session import scratch_path
 from threadline.sources.tables import post_cells, post_lines
-from threadline.sources.text import read_dump, read_kv, write_kv
+from threadline.sources.text import read_dump_in_order, read_kv, write_kv
 
 _CELLS = ops.CELL_COLUMNS
 
@@ -56,8 +56,7 @@ def bulk_load_post_table(spark: SparkSession, folder: str) -> DataFrame:
 def run_bulk_load(spark: SparkSession, dump_path: str, table_path: str) -> DataFrame:
     """Bulk loads load 1 of the dump files below ``dump_path`` into a new
     table at ``table_path``; returns the stored cells."""
-    lines = read_dump(spark, dump_path).where(F.col("load_no") == 1)
-    return bulk_load(spark, lines, table_path)
+    return bulk_load(spark, read_dump_in_order(spark, dump_path, load=1), table_path)
 
 
 def merge_load(spark: SparkSession, table_path: str, lines: DataFrame, new_path: str) -> DataFrame:
@@ -141,22 +140,59 @@ def rows_matching_cell_filter(spark: SparkSession, folder: str,
     return ops.rows_matching(ops.store_cells(post_cells(spark, folder)), tests)
 
 
-def avg_answers_from_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean ``PostInfo:AnswerCount`` of stored questions, reading only the
-    ``PostInfo`` family, written as one ``metric<TAB>value`` line."""
-    table = ops.read_table(spark, _import_store(spark, folder), ["PostInfo"])
-    count = F.col("PostInfo")["AnswerCount"]
-    values = (table.where(ops.table_filter())
-              .select(strict_int(count).alias("n"))
-              .where(F.col("n").isNotNull()))
-    result = (values.groupBy(F.lit(post_ops.AVG_ANSWERS_LABEL).alias("metric"))
-              .agg(F.avg(F.col("n").cast("double")).alias("value")))
-    path = scratch_path(spark, "avg-answers")
-    write_metric_lines(result, path)
-    kv = read_kv(spark, path)
+def stored_answer_mean(spark: SparkSession, table_path: str) -> DataFrame:
+    """``questions, value``: how many questions of the stored table at
+    ``table_path`` have an answer count, and its mean. Reads only the
+    ``PostInfo`` family; no row if no question has a count."""
+    table = ops.read_table(spark, table_path, ["PostInfo"]).where(ops.table_filter())
+    counts = table.select(strict_int(F.col("PostInfo")["AnswerCount"]).alias("n")).where("n is not null")
+    return (counts.agg(F.count("n").alias("questions"), F.avg(F.col("n").cast("double")).alias("value"))
+            .where("questions > 0"))
+
+
+def run_avg_answers_from_table(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
+    """Writes the mean answer count of the stored table at ``table_path`` as
+    one ``metric<TAB>value`` line to the new ``output_path``; returns it."""
+    mean = stored_answer_mean(spark, table_path)
+    write_metric_lines(mean.select(F.lit(post_ops.AVG_ANSWERS_LABEL).alias("metric"), "value"), output_path)
+    kv = read_kv(spark, output_path)
     return kv.select(F.col("key").alias("metric"), F.col("value").cast("double").alias("value"))
 
 
+def avg_answers_from_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean answer count of the questions in the imported store."""
+    return run_avg_answers_from_table(spark, _import_store(spark, folder), scratch_path(spark, "avg-answers"))
+
+
+def run_mean_after_each_load(spark: SparkSession, store_path: str, lines: DataFrame,
+                             output_path: str) -> DataFrame:
+    """Applies the loads of ``lines`` one by one to the stored table and
+    returns the mean answer count after each: ``step, load_no, questions,
+    value``, with step 0 for the store as found.
+
+    Each load is one commit of :func:`upsert_loads` below ``output_path``, so
+    a later run goes on from the last one and a stopped run can be repeated.
+    """
+    loads = sorted(row.load_no for row in lines.select("load_no").distinct().collect())
+    for load in loads:
+        upsert_loads(spark, store_path, lines.where(F.col("load_no") == load), output_path)
+    steps = stored_answer_mean(spark, store_path).select(
+        F.lit(0).alias("step"), F.lit(None).cast("int").alias("load_no"), "questions", "value")
+    if loads:
+        commits = spark.read.schema(_COMMIT).parquet(f"{output_path}/commits").orderBy("number").collect()
+        for commit in commits:
+            steps = steps.unionByName(stored_answer_mean(spark, commit.table).select(
+                F.lit(commit.number).alias("step"), F.lit(max(commit.loads)).alias("load_no"),
+                "questions", "value"))
+    return steps
+
+
+def store_mean_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean answer count of the existing store, and after each dump load."""
+    return run_mean_after_each_load(spark, _import_store(spark, folder), post_lines(spark, folder),
+                                    scratch_path(spark, "upsert"))
+
+
 def posts_from_table(spark: SparkSession, folder: str) -> DataFrame:
     """Typed posts of the current store."""
     return ops.posts_from_cells(ops.store_cells(post_cells(spark, folder)))

@@ -29,12 +29,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def post_lines(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
-    """Raw dump lines: ``file, line_no, line, load_no``."""
-    lines = read_table(spark, folder, "post_lines").select("file", "line_no", "line", "load_no")
+def dump_lines(spark: SparkSession, folder: str, name: str, spread_scan: bool = True) -> DataFrame:
+    """Raw lines of the dump table ``name``: ``file, line_no, line, load_no``."""
+    lines = read_table(spark, folder, name).select("file", "line_no", "line", "load_no")
     return spread(lines) if spread_scan else lines
 
 
+def post_lines(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
+    """Raw lines of the post dump: ``file, line_no, line, load_no``."""
+    return dump_lines(spark, folder, "post_lines", spread_scan)
+
+
 def post_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Export of the existing column-family store: one row per cell version."""
     return read_table(spark, folder, "post_cells").select(
