@@ -87,16 +87,24 @@ def test_repeated_lines(spark):
         for i, text in enumerate(texts):
             kept = []
             for line in (text or "").split("\n"):
-                if len(line) < 30 or not any(abs(len(o) - len(line)) <= edits and _distance(o, line) <= edits for o in earlier):
+                allowed = edits if len(line) >= 30 else 0
+                if not line or not any(abs(len(o) - len(line)) <= allowed and _distance(o, line) <= allowed
+                                       for o in earlier if allowed == 0 or len(o) >= 30):
                     kept.append(line)
-                if len(line) >= 30:
-                    earlier.append(line)
+                earlier.append(line)
             want[i] = None if text is None else "\n".join(kept)
         got = lines.remove_repeated_lines(_docs(spark, texts), edits)
         assert got.columns == ["doc_id", "text", "node", "starts", "removed", "n_removed"]
         assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["All rights reserved.\n\n \u00a0\none", "two\n\n \u00a0\nAll rights reserved.", "All rights reserved!\none"]
+    got = lines.remove_repeated_lines(_docs(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {
+        0: (texts[0], 0), 1: ("two\n\n \u00a0", 1), 2: ("All rights reserved!", 1)}
+
+
 def test_contamination(spark):
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefg") for _ in range(4)) for _ in range(900)]

@@ -160,10 +160,10 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         F.greatest(slant, F.lit(0)) + grown <= edits)
 
 
-def _lines(docs: DataFrame, shortest: int) -> DataFrame:
-    """Lines of at least ``shortest`` characters with a 64-bit id of their text."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Lines that are not blank, with a 64-bit id of their text."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= shortest).withColumn("line_id", F.xxhash64("line")))
+            .where(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("line_id", F.xxhash64("line")))
 
 
 def _similar_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -200,12 +200,13 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30) -> DataF
     """``doc_id`` and ``removed``, the line numbers (from 0) that repeat an earlier line; only documents with any.
 
     ``docs`` holds ``doc_id`` and ``text``. Lines are in order of ``doc_id`` and line number.
+    Lines shorter than ``shortest`` characters only repeat equal ones.
     """
-    lines = _lines(docs.where("doc_id is not null and text is not null"), shortest)
+    lines = _lines(docs.where("doc_id is not null and text is not null"))
     places = _stored(lines.select("line_id", F.struct("doc_id", "line_no").alias("place")), "lines")
     firsts = _stored(places.groupBy("line_id").agg(F.min("place").alias("first"), F.max("place").alias("last")),
                      "first-lines")
-    similar = _stored(_similar_lines(lines, edits), "similar-lines")
+    similar = _stored(_similar_lines(lines.where(F.length("line") >= shortest), edits), "similar-lines")
     others = (similar.join(firsts.select(F.col("line_id").alias("other"), "first"), "other")
               .groupBy("line_id").agg(F.min("first").alias("earlier")))
     repeated = _stored(firsts.join(others, "line_id", "left")
@@ -218,8 +219,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30) -> DataF
 def remove_repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``n_removed`` lines gone from each.
 
-    A line repeats another if at most ``edits`` characters differ; lines shorter than ``shortest``
-    characters always stay. The first of all lines that repeat each other stays, in order of ``doc_id``
+    A line repeats another if at most ``edits`` characters differ, or none if it is shorter than
+    ``shortest`` characters. Blank lines always stay. The first of all lines that repeat each other stays, in order of ``doc_id``
     and line number. Every row stays, its text possibly empty. A null text stays null, and a row without
     an id is left as it is. Rows with the same ``doc_id`` and text count as one document. All columns
     are kept; one named ``n_removed`` is replaced.
