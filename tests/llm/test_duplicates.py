@@ -124,6 +124,16 @@ def test_contamination(spark):
     assert decontamination.find_contamination(_docs(spark, texts), asked.where("false")).count() == 0
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=length)), "") for i, length in enumerate([65, 100, 160, 200, 500] * 4)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 90)) + [item[1]] + rng.choices(words, k=50)) for item in items]
+    asked = spark.createDataFrame(items, "item_id long, question string, answer string")
+    got = decontamination.find_contamination(_docs(spark, texts), asked).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(len(items))]
+
+
 def test_index_search_equals_full_scoring():
     rng = random.Random(2)
     items = [(i, rng.choices("abcdefghijklmnop", k=rng.randint(1, 9))) for i in range(300)]

@@ -1,12 +1,13 @@
 """Finds training documents that hold items of a benchmark.
 
 The items are indexed for BM25, and every passage of every document is a query. Scores are shares of
-the score an item gives itself, so one threshold fits short and long items. Posting lists are cut into
+the score an item gives itself, so one threshold fits all items. An item longer than a passage is indexed
+as overlapping parts that fit into one, each with its own full score. Posting lists are cut into
 blocks with their largest share, and a document-at-a-time search skips items, and then blocks, whose
 bound stays under the threshold (block-max WAND). All items above it are checked: enough of the
 five-word runs of both the question and the answer must occur in the document.
 
-A benchmark larger than ``ITEMS_AT_ONCE`` items is searched in parts, one pass over the documents each,
+A benchmark with more than ``ITEMS_AT_ONCE`` items or parts of items is searched in parts, one pass over the documents each,
 with term statistics taken over all items.
 """
 
@@ -49,6 +50,17 @@ def runs(words: list[str], width: int = RUN_WORDS) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def parts_of(words: list[str]) -> list[list[str]]:
+    """The words of an item that fits into a passage, else half-overlapping parts of half a passage.
+
+    Wherever a document holds such a part, one of its half-overlapping passages holds all of it.
+    """
+    size = PASSAGE_WORDS // 2
+    if len(words) <= PASSAGE_WORDS:
+        return [words]
+    return [words[i:i + size] for i in [*range(0, len(words) - size, size // 2), len(words) - size]]
+
+
 @dataclass
 class Postings:
     """One term's items in order, each with the share of the item's own score that the term gives."""
@@ -129,8 +141,8 @@ class BenchmarkIndex:
         return found
 
 
-def _passage_hits(index: BenchmarkIndex, words: list[str], threshold: float) -> dict[int, float]:
-    """The best share per item over half-overlapping passages of a document.
+def _passage_hits(index: BenchmarkIndex, words: list[str], threshold: float) -> dict[int, dict[int, float]]:
+    """Per item id of the index, the half-overlapping passages of a document that reach the threshold, with their best share.
 
     Bounds of all passages come first, from the distinct terms of their halves and the largest
     shares in each range of items. Only passages that can reach the threshold are searched.
@@ -145,60 +157,90 @@ def _passage_hits(index: BenchmarkIndex, words: list[str], threshold: float) ->
     starts = np.flatnonzero(np.r_[True, halves[1:] != halves[:-1]])
     bounds = np.zeros((len(words) // half + 2, ITEM_RANGES), np.float32)
     bounds[halves[starts]] = np.add.reduceat(index.range_most[terms], starts)
-    best: dict[int, float] = {}
+    best: dict[int, dict[int, float]] = defaultdict(dict)
     for i in np.flatnonzero((bounds[:-1] + bounds[1:]).max(1) >= threshold - 1e-5):
         for item, score in index.search(set(words[i * half:(i + 2) * half]), threshold):
-            best[item] = max(score, best.get(item, 0.0))
+            passages = best[index.ids[item]]
+            passages[int(i)] = max(score, passages.get(int(i), 0.0))
     return best
 
 
+@dataclass
+class Item:
+    """The words of a benchmark item."""
+
+    item_id: object
+    question: list[str]
+    answer: list[str]
+
+    @property
+    def words(self) -> list[str]:
+        return self.question + self.answer
+
+
+def held_items(index: BenchmarkIndex, items: list[Item], words: list[str], threshold: float,
+               overlap: float) -> Iterator[tuple[object, float, float, float]]:
+    """Id, score, and overlap of question and answer of the items a document holds; the index has their numbers as ids."""
+    hits = _passage_hits(index, words, threshold)
+    held = runs(words) if hits else set()
+    for number, passages in hits.items():
+        item = items[number]
+        shares = [_share(part, held, words) for part in (item.question, item.answer)]
+        if min(shares) >= overlap:
+            yield item.item_id, max(passages.values()), *shares
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.45, overlap: float = 0.75,
                        text: str = "text") -> DataFrame:
     """Each document and item where the document holds the item.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``,
-    ``score`` (best share of the item's own BM25 score in a passage), ``question_overlap`` and
+    ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``, ``score`` (best share of the
+    own BM25 score of the item, or of a part of a long one, in a passage), ``question_overlap`` and
     ``answer_overlap`` (shares of five-word runs found in the document), both at least ``overlap``.
     A part without words counts as found; items without words, and null or empty texts, match nothing, nor do rows without an id.
     """
-    parts = [(row.item_id, words_of(row.question), words_of(row.answer))
+    known = [Item(row.item_id, words_of(row.question), words_of(row.answer))
              for row in items.select("item_id", "question", "answer").toLocalIterator()]
-    parts = [part for part in parts if part[1] or part[2]]
+    known = [item for item in known if item.words]
     schema = docs.select("doc_id").schema.add(items.schema["item_id"]).add("score", "double").add(
         "question_overlap", "double").add("answer_overlap", "double")
     narrow = docs.where("doc_id is not null").select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
-    holding = Counter(term for _, question, answer in parts for term in {*question, *answer})
-    mean = sum(len(question) + len(answer) for _, question, answer in parts) / max(1, len(parts))
-
-    def searched(chosen: list[tuple[object, list[str], list[str]]]) -> DataFrame:
-        index = BenchmarkIndex([(i, question + answer) for i, question, answer in chosen], holding, len(parts), mean)
-        needed = [(runs(question), runs(answer)) for _, question, answer in chosen]
 
+    def searched(index: BenchmarkIndex, chosen: list[Item]) -> DataFrame:
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = []
-                for doc_id, content in zip(batch["doc_id"], batch["text"]):
-                    words = words_of(content)
-                    hits = _passage_hits(index, words, threshold)
-                    held = runs(words) if hits else set()
-                    for item, score in hits.items():
-                        shares = [_share(part, held, words) for part in needed[item]]
-                        if min(shares) >= overlap:
-                            rows.append((doc_id, index.ids[item], score, *shares))
+                rows = [(doc_id, *found) for doc_id, content in zip(batch["doc_id"], batch["text"])
+                        for found in held_items(index, chosen, words_of(content), threshold, overlap)]
                 yield pd.DataFrame(rows, columns=schema.names)
 
         return narrow.mapInPandas(search, schema)
 
-    pieces = [parts[i:i + ITEMS_AT_ONCE] for i in range(0, len(parts), ITEMS_AT_ONCE)] or [[]]
-    return reduce(DataFrame.unionByName, map(searched, pieces))
+    return reduce(DataFrame.unionByName, [searched(*piece) for piece in indexes_of(known)])
+
+
+def indexes_of(items: list[Item]) -> list[tuple[BenchmarkIndex, list[Item]]]:
+    """Indexes of at most about ``ITEMS_AT_ONCE`` parts with their items; an item's parts stay together."""
+    holding = Counter(term for item in items for term in set(item.words))
+    pieces, sizes, length = [[]], [0], 0
+    for item in items:
+        parts = parts_of(item.words)
+        if sizes[-1] and sizes[-1] + len(parts) > ITEMS_AT_ONCE:
+            pieces.append([])
+            sizes.append(0)
+        pieces[-1].append(item)
+        sizes[-1] += len(parts)
+        length += sum(map(len, parts))
+    mean = length / max(1, sum(sizes))
+    return [(BenchmarkIndex([(number, part) for number, item in enumerate(piece) for part in parts_of(item.words)],
+                            holding, len(items), mean), piece) for piece in pieces]
 
 
-def _share(part: set[tuple[str, ...]], held: set[tuple[str, ...]], words: list[str]) -> float:
+def _share(part: list[str], held: set[tuple[str, ...]], words: list[str]) -> float:
     """How many of a part's runs the document holds; a run shorter than the others is looked for by itself."""
     if not part:
         return 1.0
-    width = len(next(iter(part)))
-    return len(part & (held if width == RUN_WORDS else runs(words, width))) / len(part)
+    wanted = runs(part)
+    return len(wanted & (held if len(part) >= RUN_WORDS else runs(words, len(part)))) / len(wanted)
 
 
 def with_answers(items: DataFrame, text: str = "text") -> DataFrame:
