@@ -134,6 +134,22 @@ def test_long_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(len(items))]
 
 
+def test_items_with_a_changed_word_are_found(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(3000)]
+    question, answer = rng.choices(words, k=18), rng.choices(words, k=8)
+    item, texts = question + answer, []
+    for i in range(len(item)):
+        copy = [*item[:i], "changed", *item[i + 1:]]
+        texts.append(" ".join(rng.choices(words, k=70) + copy + rng.choices(words, k=70)))
+    texts.append(" ".join(question + rng.choices(words, k=70)))
+    one = spark.createDataFrame([(1, f"{' '.join(question)}. {' '.join(answer)}.")], "item_id long, text string")
+    two = spark.createDataFrame([(1, " ".join(question), " ".join(answer))], "item_id long, question string, answer string")
+    for items in (decontamination.with_answers(one), two):
+        got = decontamination.find_contamination(_docs(spark, texts), items).collect()
+        assert sorted(r.doc_id for r in got) == list(range(len(item)))
+
+
 def test_index_search_equals_full_scoring():
     rng = random.Random(2)
     items = [(i, rng.choices("abcdefghijklmnop", k=rng.randint(1, 9))) for i in range(300)]

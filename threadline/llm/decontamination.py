@@ -5,7 +5,8 @@ the score an item gives itself, so one threshold fits all items. An item longer
 as overlapping parts that fit into one, each with its own full score. Posting lists are cut into
 blocks with their largest share, and a document-at-a-time search skips items, and then blocks, whose
 bound stays under the threshold (block-max WAND). All items above it are checked: enough of the
-five-word runs of both the question and the answer must occur in the document.
+five-word runs of both the question and the answer must occur in the document. One changed word breaks
+five runs, so short texts may instead be found near the passage with few words changed.
 
 A benchmark with more than ``ITEMS_AT_ONCE`` items or parts of items is searched in parts, one pass over the documents each,
 with term statistics taken over all items.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -35,6 +36,8 @@ POSTINGS_PER_BLOCK = 64
 #: Ranges of items for which a term's largest share is kept, to bound many passages at once.
 ITEM_RANGES = 64
 RUN_WORDS = 5
+#: Texts with fewer words can lose over a quarter of their runs to one changed word.
+SHORT_WORDS = 24
 
 
 _WORD = re.compile(r"\w+")
@@ -167,11 +170,12 @@ def _passage_hits(index: BenchmarkIndex, words: list[str], threshold: float) ->
 
 @dataclass
 class Item:
-    """The words of a benchmark item."""
+    """The words of a benchmark item; ``one_text`` if its answer was only split off its text."""
 
     item_id: object
     question: list[str]
     answer: list[str]
+    one_text: bool
 
     @property
     def words(self) -> list[str]:
@@ -185,8 +189,8 @@ def held_items(index: BenchmarkIndex, items: list[Item], words: list[str], thres
     held = runs(words) if hits else set()
     for number, passages in hits.items():
         item = items[number]
-        shares = [_share(part, held, words) for part in (item.question, item.answer)]
-        if min(shares) >= overlap:
+        shares = [_share(part, held, words, passages, overlap) for part in (item.question, item.answer)]
+        if min(shares) >= overlap or item.one_text and _share(item.words, held, words, passages, overlap) >= overlap:
             yield item.item_id, max(passages.values()), *shares
 
 
@@ -194,13 +198,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.4
                        text: str = "text") -> DataFrame:
     """Each document and item where the document holds the item.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``, ``score`` (best share of the
+    ``items`` has ``item_id``, ``question`` and ``answer``, and may have ``one_text``, true where the answer
+    was only split off the item's text. The result has ``doc_id``, ``item_id``, ``score`` (best share of the
     own BM25 score of the item, or of a part of a long one, in a passage), ``question_overlap`` and
-    ``answer_overlap`` (shares of five-word runs found in the document), both at least ``overlap``.
+    ``answer_overlap`` (shares of five-word runs found in the document, or of a short text's words left
+    unchanged near the passage). Both are at least ``overlap``, or that of the whole text is if it is one.
     A part without words counts as found; items without words, and null or empty texts, match nothing, nor do rows without an id.
     """
-    known = [Item(row.item_id, words_of(row.question), words_of(row.answer))
-             for row in items.select("item_id", "question", "answer").toLocalIterator()]
+    one_text = F.coalesce("one_text", F.lit(False)) if "one_text" in items.columns else F.lit(False)
+    known = [Item(row.item_id, words_of(row.question), words_of(row.answer), row.one_text)
+             for row in items.select("item_id", "question", "answer", one_text.alias("one_text")).toLocalIterator()]
     known = [item for item in known if item.words]
     schema = docs.select("doc_id").schema.add(items.schema["item_id"]).add("score", "double").add(
         "question_overlap", "double").add("answer_overlap", "double")
@@ -235,12 +242,36 @@ def indexes_of(items: list[Item]) -> list[tuple[BenchmarkIndex, list[Item]]]:
                             holding, len(items), mean), piece) for piece in pieces]
 
 
-def _share(part: list[str], held: set[tuple[str, ...]], words: list[str]) -> float:
-    """How many of a part's runs the document holds; a run shorter than the others is looked for by itself."""
+def _share(part: list[str], held: set[tuple[str, ...]], words: list[str], passages: Iterable[int],
+           enough: float) -> float:
+    """How many of a part's runs the document holds; a run shorter than the others is looked for by itself.
+
+    If that isn't enough for a short part, the share of its words left unchanged near one of the passages counts.
+    """
     if not part:
         return 1.0
     wanted = runs(part)
-    return len(wanted & (held if len(part) >= RUN_WORDS else runs(words, len(part)))) / len(wanted)
+    share = len(wanted & (held if len(part) >= RUN_WORDS else runs(words, len(part)))) / len(wanted)
+    if share >= enough or len(part) >= SHORT_WORDS:
+        return share
+    half = PASSAGE_WORDS // 2
+    for i in passages:
+        near = words[max(0, i - 1) * half:(i + 3) * half]
+        there = set(near)
+        if sum(word in there for word in part) >= enough * len(part):
+            share = max(share, _unchanged(part, near))
+    return share
+
+
+def _unchanged(part: list[str], near: list[str]) -> float:
+    """The share of a part's words that stay when the most similar stretch of ``near`` is edited into it word by word."""
+    row = [0] * (len(near) + 1)
+    for i, word in enumerate(part, 1):
+        new = [i]
+        for j, other in enumerate(near, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (word != other)))
+        row = new
+    return 1 - min(row) / len(part)
 
 
 def with_answers(items: DataFrame, text: str = "text") -> DataFrame:
@@ -248,7 +279,8 @@ def with_answers(items: DataFrame, text: str = "text") -> DataFrame:
     last = r"(?s)^(.*[.?!])\s+(\S.*)$"
     split = F.col(text).rlike(last)
     return items.select("item_id", F.when(split, F.regexp_extract(text, last, 1)).otherwise(F.col(text)).alias("question"),
-                        F.when(split, F.regexp_extract(text, last, 2)).otherwise(F.lit("")).alias("answer"))
+                        F.when(split, F.regexp_extract(text, last, 2)).otherwise(F.lit("")).alias("answer"),
+                        F.lit(True).alias("one_text"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
