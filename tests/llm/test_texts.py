@@ -60,6 +60,20 @@ def test_page_text_keeps_only_the_article():
     assert html_text.main_text(PAGE) == "Head & tail\n\nFirst part goes on <here>.\n\nShort."
 
 
+def test_page_text_inside_layout_names():
+    first, second = "word " * 60 + "first.", "word " * 45 + "second."
+    body = f"<p>{first}</p><p>{second}</p>"
+    advert = f"<div class='widget'><p>{'buy ' * 30}</p></div>"
+    want = f"{first}\n\n{second}"
+    for name in ("content-sidebar-wrap", "has-sidebar", "elementor-widget-wrap"):
+        assert html_text.main_text(f"<div class='{name}'>{body}</div>") == want
+        assert html_text.main_text(f"<div class='{name}'><article>{body}{advert}</article></div>") == want
+    for tag in ("article", "main"):
+        page = f"<div class='widget'><{tag}>{body}{advert}</{tag}><p>{'buy ' * 30}</p></div>"
+        assert html_text.main_text(page) == want
+        assert html_text.main_text(f"<{tag}>{body}</{tag}><div class='related'><article>{body}</article></div>") == want
+
+
 def test_page_text_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<article><p>cut o"), (4, "<script>never closed"), (4, "<script>never closed")]
     pages = spark.createDataFrame(rows, "page_id long, html string")

@@ -30,11 +30,13 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Words in a class, id or role that name something other than the article.
+#: Whole names in a class, id or role that mean something other than the article. Longer names that hold
+#: such a word often belong to the layout around the article, such as ``content-sidebar-wrap``.
 ASIDE_NAME = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|side-bar|widget|related|recommended|share|social|footer|masthead"
-    r"|comments?|replies|respond|disqus|login|search)(?![a-z])", re.I)
+    r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+    r"|nav\w*|menu|breadcrumbs?|sidebar|side-bar|widget|share|social|footer|masthead|login|search)", re.I)
+#: Names of lists of comments or of other articles, whose entries may be articles in the markup.
+LIST_NAME = re.compile(r"(related|recommended|comments?|replies|respond|disqus)", re.I)
 ARTICLE_NAME = re.compile(r"(?<![a-z])(article|post-?(body|content)|entry-?content|story|main-?content)(?![a-z])", re.I)
 
 
@@ -54,7 +56,9 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []
-        self.depth = {"silent": 0, "aside": 0, "article": 0, "link": 0}
+        self.depth = {"silent": 0, "aside": 0, "article": 0, "link": 0, "named": 0}
+        #: For each open article element, how many elements around it are only named as something else.
+        self.around: list[int] = []
         self.parts: list[str] = []
         self.linked = 0
 
@@ -63,7 +67,8 @@ class _Blocks(HTMLParser):
         if text:
             words = len(text.split(" "))
             self.blocks.append(Block(text, words, min(1.0, self.linked / words),
-                                     self.depth["article"] > 0, self.depth["aside"] > 0))
+                                     self.depth["article"] > 0,
+                                     self.depth["aside"] > 0 or self.depth["named"] > 0))
         self.parts, self.linked = [], 0
 
     def _role(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -78,8 +83,12 @@ class _Blocks(HTMLParser):
             return ""
         if tag in ARTICLE:
             return "aside" if re.search("comment", names, re.I) else "article"
-        if names and ASIDE_NAME.search(names):
-            return "aside"
+        if names:
+            tokens = names.split()
+            if any(map(LIST_NAME.fullmatch, tokens)):
+                return "aside"
+            if any(map(ASIDE_NAME.fullmatch, tokens)):
+                return "named"
         return "article" if names and ARTICLE_NAME.search(names) else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -99,6 +108,9 @@ class _Blocks(HTMLParser):
                 self._flush()
                 self.depth[role] += 1
             self.open.append((tag, role))
+            if tag in ARTICLE and role == "article":
+                self.around.append(self.depth["named"])
+                self.depth["named"] = 0
         elif tag not in INLINE and tag != "p":
             self.open.append((tag, role))
 
@@ -113,9 +125,11 @@ class _Blocks(HTMLParser):
                 return
 
     def _close_to(self, depth: int) -> None:
-        for _, role in self.open[depth:]:
+        for tag, role in reversed(self.open[depth:]):
             if role:
                 self.depth[role] -= 1
+            if tag in ARTICLE and role == "article":
+                self.depth["named"] = self.around.pop()
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
