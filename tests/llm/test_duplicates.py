@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from threadline.llm import decontamination, lines, setjoin, substrings
 from threadline.llm.components import connected_components
 
@@ -62,6 +64,18 @@ def test_similar_groups(spark):
     assert setjoin.similar_groups(_docs(spark, texts).where("false")).count() == 0
 
 
+def test_sketches_keep_small_similar_sets():
+    """Three of four shingles in common, of which two share a range with the fourth."""
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
+    places = setjoin.mix(hashes ^ np.uint64(0x5BD1E995))
+    hashes, ranges = hashes[np.argsort(places)], np.sort(places) >> np.uint64(56)
+    smallest, *common = hashes[ranges == 7][:3]
+    common = np.array([*common, hashes[ranges == 9][0]])
+    x, y = setjoin.sketch(common), setjoin.sketch(np.append(common, smallest))
+    assert (x != y).sum() == 1 and ((x | y) > 0).sum() == 2
+    assert setjoin._near(x, y, np.int64(7))
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -34,6 +34,8 @@ PARTS = 48
 #: at a similarity of 0.75, about one pair in 10^6 falls below.
 SKETCH = 256
 SKETCH_SHARE = 0.62
+#: Sets with at most this many shingles together are judged by a bound that no pair at the threshold fails.
+SMALL_SETS = 400
 #: Nodes of a group compared with each other at once.
 BLOCK = 2000
 
@@ -134,16 +136,22 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         for batch in batches:
             if len(batch):
                 x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, SKETCH) for c in ("x", "y"))
-                yield batch.loc[_share(x, y) >= SKETCH_SHARE, ["a", "b"]]
+                yield batch.loc[_near(x, y, (batch["m"] + batch["n"]).to_numpy()), ["a", "b"]]
 
-    both = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
-            .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInPandas(agreeing, "a long, b long")
+    both = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("n_shingles").alias("m")), "a")
+            .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("n_shingles").alias("n")), "b"))
+    return both.select("a", "b", "x", "y", "m", "n").mapInPandas(agreeing, "a long, b long")
 
 
-def _share(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    filled = (x | y) > 0
-    return ((x == y) & filled).sum(-1) / np.maximum(1, filled.sum(-1))
+def _near(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these sketches, and ``sizes`` shingles together, may reach the threshold.
+
+    Each shingle that only one set has changes one range at most, which bounds the ranges that differ.
+    """
+    differing = (x != y).sum(-1)
+    filled = ((x | y) > 0).sum(-1)
+    small = (sizes <= SMALL_SETS) & (differing * (100 + SIMILARITY) <= sizes * (100 - SIMILARITY))
+    return small | (filled - differing >= SKETCH_SHARE * filled)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, described: DataFrame, similarity: int) -> DataFrame:
@@ -191,10 +199,11 @@ def _unsettled_pairs(shared: DataFrame, components: DataFrame, sketches: DataFra
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         nodes, component = group["node"].to_numpy(np.int64), group["component"].to_numpy(np.int64)
         x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SKETCH)
+        sizes = group["n_shingles"].to_numpy(np.int64)
         found = []
         for i in range(len(nodes) - 1):
             rest = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
-            near = rest[_share(x[i], x[rest]) >= SKETCH_SHARE]
+            near = rest[_near(x[i], x[rest], sizes[i] + sizes[rest])]
             found.append(np.c_[np.minimum(nodes[i], nodes[near]), np.maximum(nodes[i], nodes[near])])
         return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
 
@@ -213,7 +222,7 @@ def _unsettled_pairs(shared: DataFrame, components: DataFrame, sketches: DataFra
         if waiting:
             yield compared(pd.concat(waiting))
 
-    return (rows.select("group", "node", "component", "sketch").repartition("group").sortWithinPartitions("group")
+    return (rows.select("group", "node", "component", "sketch", "n_shingles").repartition("group").sortWithinPartitions("group")
             .mapInPandas(by_group, "a long, b long").distinct())
 
 
@@ -228,7 +237,7 @@ def similar_groups(docs: DataFrame, similarity: int = SIMILARITY, text: str = "t
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     described = _stored(_described(narrow), "shingled")
     shared = _stored(_shared_signatures(described), "shared-signatures")
-    sketches = (described.select("node", "sketch").join(shared.select("node").distinct(), "node")
+    sketches = (described.select("node", "sketch", "n_shingles").join(shared.select("node").distinct(), "node")
                 .dropDuplicates(["node"]))
     sketches = _stored(sketches, "sketches")
 
