@@ -78,10 +78,11 @@ def write_index(index: DataFrame, path: str) -> None:
     sort_postings(index).write.partitionBy("shard").parquet(path)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
+def read_index(spark: SparkSession, path: str, schema: T.StructType | str = INDEX_SCHEMA) -> DataFrame:
     """Reads a stored index: ``shard, term, doc, tf`` with ``shard`` always
-    text (an explicit schema stops digit shards being typed as numbers)."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(path).select("shard", "term", "doc", "tf")
+    text (an explicit schema stops digit shards being typed as numbers).
+    Pass a ``schema`` if ``doc`` is no text."""
+    return spark.read.schema(schema).parquet(path).select("shard", "term", "doc", "tf")
 
 
 def posting_lists(index: DataFrame) -> DataFrame:

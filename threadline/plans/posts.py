@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadline.operators import experts
 from threadline.operators import posts as ops
 from threadline.session import checkpoint_root, scratch_path
 from threadline.sources.tables import post_lines
@@ -153,6 +154,12 @@ def user_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Questions and answers per user and calendar month."""
     return ops.user_activity_by_month(_posts(spark, folder))
 
+
+def rank_experts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by who they answered: ``user_id, answers, expertise``."""
+    return experts.rank_experts(experts.answer_links(_stat_posts(spark, folder)))
+
+
 # File-based jobs -----------------------------------------------------------
 
 def run_ingest(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
