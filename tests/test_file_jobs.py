@@ -9,7 +9,7 @@ from compare import diff
 from threadline.operators import index as index_ops
 from threadline.operators import posts as post_ops
 from threadline.plans import index, posts, search, table
-from threadline.sources.text import read_dump, read_lines
+from threadline.sources.text import number_lines, read_dump, read_dump_in_order, read_lines
 
 # Made-up dump: two loads; load 2 changes a score and delivers a new answer.
 DUMP = {
@@ -37,8 +37,8 @@ def _write(root: str, files: dict[str, list[str]]) -> None:
             out.write("\n".join(lines) + "\n")
 
 
-def _dump_lines(spark):
-    rows = [(rel, n, line, int(rel[4])) for rel, lines in DUMP.items()
+def _dump_lines(spark, root=""):
+    rows = [(f"{root}{rel}", n, line, int(rel[4])) for rel, lines in DUMP.items()
             for n, line in enumerate(lines, start=1)]
     return spark.createDataFrame(rows, "file STRING, line_no BIGINT, line STRING, load_no INT")
 
@@ -46,10 +46,41 @@ def _dump_lines(spark):
 def test_read_lines_numbers_lines_per_file(spark, workdir):
     _write(f"{workdir}/dump", DUMP)
     got = read_dump(spark, f"{workdir}/dump").collect()
-    assert not diff(got, _dump_lines(spark).collect())
+    assert not diff(got, _dump_lines(spark, f"{workdir}/dump/").collect())
     assert read_lines(spark, f"{workdir}/dump").count() == 9
 
 
+def test_patterns_and_single_files_name_the_same_lines(spark, workdir):
+    _write(f"{workdir}/load7/dump", DUMP)
+    root = f"{workdir}/load7/dump"
+    whole = read_dump(spark, root).collect()
+    assert not diff(whole, _dump_lines(spark, f"{root}/").collect())
+    for path in (f"{root}/*", f"{root}/load[12]", f"{root}/load{{1,2}}/Posts*.xml", [f"{root}/load1", f"{root}/load2"]):
+        assert not diff(read_dump(spark, path).collect(), whole), path
+    single = read_dump(spark, f"{root}/load2/Posts.xml").collect()
+    assert not diff(single, [r for r in whole if r.load_no == 2]) and len(single) == 3
+    assert read_dump(spark, f"{root}/load9").count() == 0
+    cells = table.run_bulk_load(spark, f"{root}/*", f"{workdir}/table").collect()
+    assert [r.value for r in cells if r.row_key == "2" and r.qualifier == "Score"] == ["3"]
+
+
+def test_numbering_rejected_lines_moves_no_others(spark, workdir):
+    _write(f"{workdir}/dump", DUMP)
+    lines = read_dump_in_order(spark, f"{workdir}/dump")
+    numbered = number_lines(post_ops.rejected_post_lines(lines), f"{workdir}/dump")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if " Exchange " in line]
+    assert exchanges and not any("value" in line or "line#" in line for line in exchanges)
+
+
+def test_statistics_of_parts_of_a_dump(spark, workdir):
+    _write(f"{workdir}/dump", DUMP)
+    parts = ["*", "load1", "load2/Posts.xml", "load9", "load1"]
+    got = {r.pattern: tuple(r)[1:] for r in posts.run_statistics_by_path(spark, f"{workdir}/dump", parts).collect()}
+    assert got == {"*": (2, 4, 1.0, 4.0, -1.0, 2), "load1": (1, 2, 2.0, 3.0, None, 1),
+                   "load2/Posts.xml": (1, 3, 0.0, None, 1.5, 2), "load9": (0, 0, None, None, None, 0)}
+
+
 def test_file_ingest_and_statistics(spark, workdir):
     _write(f"{workdir}/dump", DUMP)
     dump = f"{workdir}/dump"
@@ -59,7 +90,7 @@ def test_file_ingest_and_statistics(spark, workdir):
     assert sorted(by_id) == [1, 2, 3, 4]
     assert by_id[2].score == 4
     rejected = spark.read.parquet(f"{workdir}/ingest/rejected").collect()
-    assert [(r.file, r.line_no) for r in rejected] == [("load1/Posts 1+2%.xml", 5)]
+    assert [(r.file, r.line_no) for r in rejected] == [(f"{dump}/load1/Posts 1+2%.xml", 5)]
 
     avg = posts.run_avg_answers(spark, dump, f"{workdir}/avg").collect()
     assert [(r.metric, r.value) for r in avg] == [("Average_no_of_answers", 1.0)]
@@ -130,6 +161,6 @@ def test_line_numbers_survive_file_splits(spark, workdir):
         rows = {(r.file, r.line_no): r.line for r in got.collect()}
     finally:
         spark.conf.set(key, old)
-    want = {("load1/big.xml", n): line for n, line in enumerate(lines, start=1)}
-    want.update({("load1/small.xml", 1): "a", ("load1/small.xml", 2): "b"})
+    want = {(f"{workdir}/big/load1/big.xml", n): line for n, line in enumerate(lines, start=1)}
+    want.update({(f"{workdir}/big/load1/small.xml", n): line for n, line in ((1, "a"), (2, "b"))})
     assert rows == want

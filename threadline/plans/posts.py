@@ -8,14 +8,16 @@ write their output to a new path, and return the written result read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators import experts
 from threadline.operators import posts as ops
 from threadline.session import checkpoint_root, scratch_path
 from threadline.sources.tables import post_lines
-from threadline.sources.text import read_dump, read_dump_in_order, read_kv, write_kv, write_lines
+from threadline.sources.text import number_lines, read_dump_in_order, read_kv, write_kv, write_lines
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,14 +165,15 @@ def rank_experts(spark: SparkSession, folder: str) -> DataFrame:
 # File-based jobs -----------------------------------------------------------
 
 def run_ingest(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
-    """Ingests every load of the dump files below ``dump_path``.
+    """Ingests every load of the dump files at ``dump_path``, a folder, a file or a pattern.
 
     Writes the typed posts table to ``<output_path>/posts`` and the lines that
     hold ``<row`` but no valid Id, with file and line number, to
     ``<output_path>/rejected``; returns the written posts table.
     """
-    ops.ingest_posts(read_dump_in_order(spark, dump_path)).write.parquet(f"{output_path}/posts")
-    ops.rejected_post_lines(read_dump(spark, dump_path)).write.parquet(f"{output_path}/rejected")
+    lines = read_dump_in_order(spark, dump_path)
+    ops.ingest_posts(lines).write.parquet(f"{output_path}/posts")
+    number_lines(ops.rejected_post_lines(lines), dump_path).write.parquet(f"{output_path}/rejected")
     return spark.read.parquet(f"{output_path}/posts")
 
 
@@ -207,6 +210,37 @@ def run_answers_per_user(spark: SparkSession, dump_path: str, output_path: str)
             .orderBy("owner_user_id"))
 
 
+def _path_statistics(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    lines = read_dump_in_order(spark, f"{root}/{pattern}")
+    posts = shared_posts(ops.ingest_posts(lines, ops.STAT_COLUMNS))
+    counts = {"files": lines.select("file").distinct(), "posts": posts, "answering_users": ops.user_answer_counts(posts)}
+    parts = [frame.agg(F.count(F.lit(1)).cast("double").alias("value")).select(F.lit(name).alias("metric"), "value")
+             for name, frame in counts.items()]
+    parts += [ops.avg_answers_per_question(posts), ops.avg_score_by_acceptance(posts)]
+    every = reduce(DataFrame.unionByName, parts)
+
+    def value(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("value")))
+
+    return every.agg(
+        value("files").cast("bigint").alias("files"), value("posts").cast("bigint").alias("posts"),
+        value(ops.AVG_ANSWERS_LABEL).alias("avg_answers"), value(ops.ACCEPTED_LABEL).alias("accepted_score"),
+        value(ops.UNACCEPTED_LABEL).alias("unaccepted_score"),
+        value("answering_users").cast("bigint").alias("answering_users")).select(F.lit(pattern).alias("pattern"), "*")
+
+
+def run_statistics_by_path(spark: SparkSession, root: str, patterns: list[str]) -> DataFrame:
+    """The post statistics of several parts of the dump files below ``root``, one row per distinct pattern:
+    ``pattern, files, posts, avg_answers, accepted_score, unaccepted_score, answering_users``.
+
+    A pattern names folders, with all files below them, or files. ``*`` and ``?`` stand for characters other
+    than ``/``, ``[2-4]`` for one of a range and ``{1,3}`` for either text. Each part is ingested alone, as if
+    the rest of the dump didn't exist. Means without values are null, and a pattern that selects nothing
+    has counts of 0.
+    """
+    return reduce(DataFrame.unionByName, [_path_statistics(spark, root, p) for p in dict.fromkeys(patterns)])
+
+
 def write_metric_lines(result: DataFrame, path: str) -> None:
     """Writes a ``metric, value`` result as ``metric<TAB>value`` lines."""
     write_lines(result.coalesce(1),
