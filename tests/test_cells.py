@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from threadline.operators import cells as ops
 from threadline.plans import table
-from threadline.sources.tables import post_lines
+from threadline.sources.tables import post_cells, post_lines
 
 CELLS = "row_key STRING, family STRING, qualifier STRING, value STRING"
 
@@ -76,9 +79,17 @@ def test_merging_loads_one_by_one_equals_one_pass(spark, workdir):
     assert sorted(map(tuple, stepwise)) == sorted(map(tuple, one_pass))
 
 
+def test_open_cells_keep_their_family(spark, workdir):
+    cells = _cells(spark, [("1", "PostInfo", "Unlisted", "a"), ("1", "Info", "Unlisted", "b"), ("1", "Info", "with/slash", "c"),
+                           ("1", "PostEditingInfo", "x/y", "d"), ("1", "PostInfo", "Score", "5")])
+    ops.write_table(cells, f"{workdir}/table")
+    stored = ops.read_table(spark, f"{workdir}/table")
+    assert sorted(map(tuple, ops.from_family_rows(stored).collect())) == sorted(map(tuple, cells.collect()))
+    assert stored.where(ops.table_filter([("PostInfo", "Unlisted", "a")])).count() == 1
+    assert stored.where(ops.table_filter([("PostInfo", "Unlisted", "b")])).count() == 0
+
+
 def test_upsert_applies_loads_once_per_output(spark, workdir):
-    import os
-    from threadline.sources.tables import post_cells
     folder = data_dir("odd")
     store = f"{workdir}/store"
     table.import_store(spark, post_cells(spark, folder), store)
@@ -87,20 +98,35 @@ def test_upsert_applies_loads_once_per_output(spark, workdir):
     first = table.upsert_loads(spark, store, lines, out).collect()
     again = table.upsert_loads(spark, store, lines, out).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert len([p for p in os.listdir(out) if p.startswith("table-")]) == 1
+    assert table.current_table(spark, out).versions() == [1, 2]
 
 
 def test_upsert_adds_later_loads_and_survives_a_stop(spark, workdir):
-    import os
-    from threadline.sources.tables import post_cells
     folder = data_dir("odd")
     store = f"{workdir}/store"
     table.import_store(spark, post_cells(spark, folder), store)
     lines = post_lines(spark, folder)
     whole = table.upsert_loads(spark, store, lines, f"{workdir}/whole").collect()
     out = f"{workdir}/steps"
-    os.makedirs(f"{out}/commits/_temporary/0")  # what a stopped commit leaves
+    os.makedirs(f"{out}/manifests/1/_temporary/0")  # what a stopped run leaves
     first = table.upsert_loads(spark, store, lines.where("load_no = 1"), out).collect()
     assert len(first) < len(whole)
     later = table.upsert_loads(spark, store, lines.where("load_no > 1"), out).collect()
     assert sorted(map(tuple, later)) == sorted(map(tuple, whole))
+    late = f"{workdir}/late"
+    table.upsert_loads(spark, store, lines.where("load_no = 2"), late)
+    with pytest.raises(ValueError):
+        table.upsert_loads(spark, store, lines.where("load_no = 1"), late)
+    assert sorted(map(tuple, table.upsert_loads(spark, store, lines, late).collect())) == sorted(map(tuple, whole))
+
+
+def test_a_load_rewrites_only_the_ranges_it_touches(spark, workdir):
+    cells = _cells(spark, [(str(n), "PostInfo", "Score", "1") for n in range(1000, 2000)])
+    ops.write_table(cells, f"{workdir}/store")
+    lines = spark.createDataFrame([("f", 1, '<row Id="1500" Score="2" />', 1)],
+                                  "file STRING, line_no BIGINT, line STRING, load_no INT")
+    got = table.upsert_loads(spark, f"{workdir}/store", lines, f"{workdir}/out", rows_per_range=100).collect()
+    assert [r.row_key for r in got if r.value == "2"] == ["1500"] and len(got) == 1000
+    current = table.current_table(spark, f"{workdir}/out")
+    before, after = ({r.path for r in current.ranges(version)} for version in (1, 2))
+    assert len(before) == len(after) >= 8 and len(before - after) == 1

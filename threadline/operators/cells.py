@@ -120,12 +120,18 @@ def dump_layer(lines: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS, F.struct("load_no", "file", "line_no").alias("order")))
 
 
+def open_key(family: Column, qualifier: Column) -> Column:
+    """Key of a cell in the open map: its qualifier, after its family and a slash
+    if that isn't the open family or the qualifier holds a slash itself."""
+    plain = (family == DEFAULT_FAMILY) & ~F.contains(qualifier, F.lit("/"))
+    return F.when(plain, qualifier).otherwise(F.concat(family, F.lit("/"), qualifier))
+
+
 def to_family_rows(cells: DataFrame, families: dict[str, list[str]] = FAMILIES) -> DataFrame:
     """Assembles one sparse wide row per row key from its cells.
 
-    Expects at most one cell per (row_key, family, qualifier), with cells
-    routed as :func:`family_of` does; any cell outside the closed families'
-    qualifiers is kept in the open map.
+    Expects at most one cell per (row_key, family, qualifier). Any cell outside
+    the closed families' qualifiers is kept in the open map (:func:`open_key`).
     """
     fam, qual, val = F.col("family"), F.col("qualifier"), F.col("value")
     closed = []
@@ -135,7 +141,7 @@ def to_family_rows(cells: DataFrame, families: dict[str, list[str]] = FAMILIES)
             closed.append(F.max(F.when((fam == family) & (qual == q), val)).alias(f"{family}.{q}"))
         test = (fam == family) & qual.isin(qualifiers)
         known = test if known is None else known | test
-    info = F.collect_list(F.when(~known, F.struct(qual.alias("key"), val.alias("value"))))
+    info = F.collect_list(F.when(~known, F.struct(open_key(fam, qual).alias("key"), val.alias("value"))))
     wide = cells.groupBy("row_key").agg(*closed, info.alias("_info"))
     columns = [F.col("row_key")]
     for family, qualifiers in families.items():
@@ -163,8 +169,10 @@ def from_family_rows(table: DataFrame, families: dict[str, list[str]] | None = N
         open_cells = F.transform(
             F.coalesce(F.map_entries(DEFAULT_FAMILY),
                        F.array().cast("array<struct<key:string,value:string>>")),
-            lambda e: F.struct(F.lit(DEFAULT_FAMILY).alias("family"),
-                               e["key"].alias("qualifier"), e["value"].alias("value")))
+            lambda e: F.struct(
+                F.when(F.contains(e["key"], F.lit("/")), F.substring_index(e["key"], "/", 1))
+                .otherwise(F.lit(DEFAULT_FAMILY)).alias("family"),
+                F.substr(e["key"], F.instr(e["key"], "/") + 1).alias("qualifier"), e["value"].alias("value")))
         parts.append(open_cells)
     every = parts[0] if len(parts) == 1 else F.concat(*parts)
     return (table.select("row_key", F.explode(every).alias("cell"))
@@ -183,6 +191,11 @@ def write_table(cells: DataFrame, path: str, families: dict[str, list[str]] = FA
     to_family_rows(ranged, families).sortWithinPartitions("row_key").write.parquet(path)
 
 
+def merge_into_rows(table: DataFrame, layer: DataFrame) -> DataFrame:
+    """Stored wide rows after applying a layer of cells, as :func:`merge_cells` does."""
+    return to_family_rows(merge_cells(from_family_rows(table), layer))
+
+
 def read_table(spark: SparkSession, path: str, families: list[str] | None = None) -> DataFrame:
     """Scans a stored table, reading only ``families`` (all by default)."""
     table = spark.read.schema(table_schema()).parquet(path)
@@ -215,7 +228,7 @@ def table_filter(tests=QUESTION_TEST) -> Column:
         if family in FAMILIES and qualifier in FAMILIES[family]:
             c = F.col(family)[qualifier]
         else:
-            c = F.col(DEFAULT_FAMILY)[qualifier]
+            c = F.col(DEFAULT_FAMILY)[open_key(F.lit(family), F.lit(qualifier))]
         passes = passes & (c.isNull() | (c == expected))
     return passes
 

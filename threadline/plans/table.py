@@ -8,9 +8,6 @@ version) as a table of current cells, then scan only the families they need.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from threadline.operators import cells as ops
 from threadline.operators import posts as post_ops
 from threadline.plans.posts import write_metric_lines
 from threadline.session import scratch_path
+from threadline.sources.keyed_table import KeyedTable
 from threadline.sources.tables import post_cells, post_lines
 from threadline.sources.text import read_dump_in_order, read_kv, write_kv
 
@@ -76,50 +74,36 @@ def merge_post_loads(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_cells(spark, path)
 
 
+def current_table(spark: SparkSession, path: str, **options: int) -> KeyedTable:
+    """The post table kept current below ``path`` by :func:`upsert_loads`."""
+    return KeyedTable(spark, path, ops.table_schema(), ["row_key"], **options)
+
+
 def upsert_loads(spark: SparkSession, store_path: str, lines: DataFrame, output_path: str,
-                 ) -> DataFrame:
-    """Brings a stored table up to date with dump loads, writing a new table.
+                 **options: int) -> DataFrame:
+    """Keeps a copy of a stored table up to date with dump loads; returns its cells.
 
-    Each run applies the loads of ``lines`` that the last committed table below
-    ``output_path`` lacks, and returns that table if there are none. It writes
-    to a fresh folder and then adds one row to ``<output_path>/commits``: the
-    loads applied so far and the table's location. A run that stops before that
-    row is complete changes nothing, and running again redoes it.
+    The first run copies the store to ``output_path``. Each run then applies the loads of ``lines`` that
+    the copy lacks, and rewrites only the ranges of row keys that they touch. A run that stops before it has
+    written its manifest changes nothing, and running again redoes it.
 
-    A load older than one already applied can't go on top of it. The table is
-    then built anew from the store, for which ``lines`` must hold every load.
+    A load older than one already applied can't go on top of it. All loads are then applied again, for
+    which ``lines`` must hold every load; that leaves the same cells as applying them in order.
     """
+    table = current_table(spark, output_path, **options)
+    if not table.versions():
+        table.merge(ops.read_table(spark, store_path), [])
     given = {row.load_no for row in lines.select("load_no").distinct().collect()}
-    number, applied, base = _last_commit(spark, output_path) or (0, set(), store_path)
+    applied = table.applied()
     new = given - applied
-    if number and not new:
-        return _stored_cells(spark, base)
-    if applied and min(new) < max(applied):
+    if new and applied and min(new) < max(applied):
         if applied - given:
             raise ValueError(f"load {min(new)} is older than an applied one; pass the lines of all loads")
-        base, new = store_path, given
-    merged = ops.merge_cells(_stored_cells(spark, base),
-                             ops.dump_layer(lines.where(F.col("load_no").isin(sorted(new)))))
-    table_path = f"{output_path}/table-{uuid.uuid4().hex[:12]}"
-    ops.write_table(merged, table_path)
-    (spark.createDataFrame([(number + 1, sorted(applied | given), table_path)], _COMMIT)
-     .coalesce(1).write.mode("append").parquet(f"{output_path}/commits"))
-    return _stored_cells(spark, table_path)
-
-
-_COMMIT = "number int, loads array<int>, table string"
-
-
-def _last_commit(spark: SparkSession, output_path: str) -> tuple[int, set[int], str] | None:
-    """Number, applied loads and location of the newest committed table, if any."""
-    try:
-        record = (spark.read.schema(_COMMIT).parquet(f"{output_path}/commits")
-                  .orderBy(F.desc("number")).first())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return (record.number, set(record.loads), record.table) if record else None
+        new = given
+    if new:
+        changes = ops.dump_layer(lines.where(F.col("load_no").isin(sorted(new))))
+        table.merge(changes, applied | given, ops.merge_into_rows)
+    return ops.from_family_rows(table.read())
 
 
 def upsert_loads_into_cell_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,12 +124,12 @@ def rows_matching_cell_filter(spark: SparkSession, folder: str,
     return ops.rows_matching(ops.store_cells(post_cells(spark, folder)), tests)
 
 
-def stored_answer_mean(spark: SparkSession, table_path: str) -> DataFrame:
-    """``questions, value``: how many questions of the stored table at
-    ``table_path`` have an answer count, and its mean. Reads only the
-    ``PostInfo`` family; no row if no question has a count."""
-    table = ops.read_table(spark, table_path, ["PostInfo"]).where(ops.table_filter())
-    counts = table.select(strict_int(F.col("PostInfo")["AnswerCount"]).alias("n")).where("n is not null")
+def answer_mean(table: DataFrame) -> DataFrame:
+    """``questions, value``: how many questions of a stored table have an answer
+    count, and its mean. Reads only the ``PostInfo`` family; no row if no
+    question has a count."""
+    counts = (table.where(ops.table_filter())
+              .select(strict_int(F.col("PostInfo")["AnswerCount"]).alias("n")).where("n is not null"))
     return (counts.agg(F.count("n").alias("questions"), F.avg(F.col("n").cast("double")).alias("value"))
             .where("questions > 0"))
 
@@ -153,7 +137,7 @@ def stored_answer_mean(spark: SparkSession, table_path: str) -> DataFrame:
 def run_avg_answers_from_table(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
     """Writes the mean answer count of the stored table at ``table_path`` as
     one ``metric<TAB>value`` line to the new ``output_path``; returns it."""
-    mean = stored_answer_mean(spark, table_path)
+    mean = answer_mean(ops.read_table(spark, table_path, ["PostInfo"]))
     write_metric_lines(mean.select(F.lit(post_ops.AVG_ANSWERS_LABEL).alias("metric"), "value"), output_path)
     kv = read_kv(spark, output_path)
     return kv.select(F.col("key").alias("metric"), F.col("value").cast("double").alias("value"))
@@ -170,20 +154,19 @@ def run_mean_after_each_load(spark: SparkSession, store_path: str, lines: DataFr
     returns the mean answer count after each: ``step, load_no, questions,
     value``, with step 0 for the store as found.
 
-    Each load is one commit of :func:`upsert_loads` below ``output_path``, so
-    a later run goes on from the last one and a stopped run can be repeated.
+    Each load is one version of the table that :func:`upsert_loads` keeps below
+    ``output_path``, so a later run goes on from the last one and a stopped run
+    can be repeated.
     """
-    loads = sorted(row.load_no for row in lines.select("load_no").distinct().collect())
-    for load in loads:
+    for load in sorted(row.load_no for row in lines.select("load_no").distinct().collect()):
         upsert_loads(spark, store_path, lines.where(F.col("load_no") == load), output_path)
-    steps = stored_answer_mean(spark, store_path).select(
+    table = current_table(spark, output_path)
+    steps = answer_mean(ops.read_table(spark, store_path, ["PostInfo"])).select(
         F.lit(0).alias("step"), F.lit(None).cast("int").alias("load_no"), "questions", "value")
-    if loads:
-        commits = spark.read.schema(_COMMIT).parquet(f"{output_path}/commits").orderBy("number").collect()
-        for commit in commits:
-            steps = steps.unionByName(stored_answer_mean(spark, commit.table).select(
-                F.lit(commit.number).alias("step"), F.lit(max(commit.loads)).alias("load_no"),
-                "questions", "value"))
+    for version in table.versions()[1:]:
+        steps = steps.unionByName(answer_mean(table.read(version).select("PostInfo")).select(
+            F.lit(version - 1).alias("step"), F.lit(max(table.applied(version))).alias("load_no"),
+            "questions", "value"))
     return steps
 
 

@@ -1,11 +1,12 @@
 """Incremental versions of the ingest, table, index and search jobs.
 
 Every job takes a streaming DataFrame and an output folder. Merged state
-lives in Spark's state store under ``<output>/_checkpoints``; each
-micro-batch writes the rows it changed to a change log (see
+lives in Spark's state store under ``<output>/_checkpoints``. Each
+micro-batch merges the rows it changed into a current table (see
+:mod:`threadline.sources.keyed_table`) or writes them to a change log (see
 :mod:`threadline.streaming.changelog`). A stop at any point is safe: on
 restart the checkpoint names the next unprocessed files, and a batch that
-was cut short is replayed and rewrites its own log folder. Because every
+was cut short is replayed; one that was already merged is left out. Because every
 merge ranks rows by the position carried in the data (load, file, line) or
 by time, the result does not depend on how rows are split into batches.
 
@@ -29,6 +30,7 @@ from threadline.operators import cells as cell_ops
 from threadline.operators import index as index_ops
 from threadline.operators import posts as post_ops
 from threadline.operators import search as search_ops
+from threadline.sources.keyed_table import KeyedTable
 from threadline.streaming.changelog import latest, read_log, write_batch
 
 LINE_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
@@ -68,6 +70,12 @@ def _finish(queries: list[StreamingQuery], available_now: bool) -> list[Streamin
     return queries
 
 
+def _merge_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merges the changed rows of a micro-batch, unless an earlier attempt has."""
+    if batch_id > max(table.applied(), default=-1):
+        table.merge(batch, [batch_id])
+
+
 # Typed posts ---------------------------------------------------------------
 
 POST_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
@@ -83,20 +91,23 @@ POST_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
                             T.StructField("body", T.StringType())])
 
 
+def _posts_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/posts", POST_SCHEMA, ["id"])
+
+
 def ingest_posts(lines: DataFrame, output: str, available_now: bool = True,
                  interval: str = "1 minute") -> list[StreamingQuery]:
     """Keeps the typed posts table current as dump lines stream in.
 
-    The raw attribute values merge per id in the state store; each batch logs
-    the changed posts, typed, to ``<output>/posts``. Lines holding ``<row``
+    The raw attribute values merge per id in the state store; each batch merges
+    the changed posts, typed, into the table ``<output>/posts``. Lines holding ``<row``
     but no valid Id are appended to ``<output>/rejected`` by a second query
     with its own checkpoint.
     """
     merged = post_ops.merge_attributes(lines)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        typed = post_ops.typed_posts(batch)
-        write_batch(typed, f"{output}/posts", batch_id)
+        _merge_batch(_posts_table(batch.sparkSession, output), post_ops.typed_posts(batch), batch_id)
 
     posts = _start(merged, output, "posts", sink, available_now=available_now, interval=interval)
     rejected = (post_ops.rejected_post_lines(lines).writeStream.format("parquet")
@@ -109,7 +120,7 @@ def ingest_posts(lines: DataFrame, output: str, available_now: bool = True,
 
 def current_posts(spark: SparkSession, output: str) -> DataFrame:
     """The typed posts table kept by :func:`ingest_posts`."""
-    return latest(read_log(spark, f"{output}/posts", POST_SCHEMA), ["id"])
+    return _posts_table(spark, output).read()
 
 
 # Answers per user ----------------------------------------------------------
@@ -211,16 +222,20 @@ _CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in cell_ops.
 _CELL_KEY = ["row_key", "family", "qualifier"]
 
 
+def _cells_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/cells", _CELL_SCHEMA, _CELL_KEY)
+
+
 def merge_loads(lines: DataFrame, output: str, available_now: bool = True,
                 interval: str = "1 minute") -> list[StreamingQuery]:
     """Upserts the cells of streaming dump lines into the table: per cell the
     value of the latest line by load, file and line wins, in whichever batch
-    it arrived. Each batch logs its changed cells to ``<output>/cells``."""
+    it arrived. Each batch merges its changed cells into the table ``<output>/cells``."""
     merged = (cell_ops.dump_cells(lines).groupBy(*_CELL_KEY)
               .agg(F.max_by("value", F.struct("load_no", "file", "line_no")).alias("value")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*cell_ops.CELL_COLUMNS), f"{output}/cells", batch_id)
+        _merge_batch(_cells_table(batch.sparkSession, output), batch.select(*cell_ops.CELL_COLUMNS), batch_id)
 
     return _finish([_start(merged, output, "cells", sink, available_now=available_now,
                            interval=interval)],
@@ -229,7 +244,7 @@ def merge_loads(lines: DataFrame, output: str, available_now: bool = True,
 
 def current_cells(spark: SparkSession, output: str) -> DataFrame:
     """The table's cells kept by :func:`merge_loads`."""
-    return latest(read_log(spark, f"{output}/cells", _CELL_SCHEMA), _CELL_KEY)
+    return _cells_table(spark, output).read()
 
 
 # Inverted index ------------------------------------------------------------
