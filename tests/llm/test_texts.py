@@ -44,6 +44,14 @@ def test_classifiers_define_odd_rows(spark):
     assert classifiers.score_texts(docs.where("false"), untrained, ["doc_id"]).count() == 0
 
 
+def test_training_stretches_reach_from_start_to_end(spark):
+    texts = ["short", "a" * 20_000, "start" + "x" * 99_990 + "ended"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in rows.select(classifiers._spread(F.col("text"))).collect()]
+    assert got[:2] == texts[:2]
+    assert len(got[2]) == 20_000 and got[2].startswith("start") and got[2].endswith("ended")
+
+
 def test_fold_is_the_crc_of_the_id_as_text(spark):
     got = spark.range(20).select("id", fold("id", 3).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 3 for r in got)

@@ -14,7 +14,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from threadline.llm.kept import kept
 from threadline.llm.order import stored
 
 #: Characters of text handled at once; bounds a task's memory. A longer text is handled alone.
@@ -195,10 +195,9 @@ class Aligner:
         return np.min_scalar_type(len(self.a_bytes) * self.b_size).newbyteorder("<")
 
 
-@lru_cache(maxsize=1)
 def aligner(definition: str, model: bytes) -> Aligner:
     """The aligner of two definitions, kept for later tasks of the same Python process."""
-    return Aligner(definition, model)
+    return kept(Aligner, definition, model)
 
 
 def aligned_texts(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from threadline.llm.compression import (
     BinaryModel, Compressors, Segments, bounded_sample, dictionaries, fold, train_binary)
+from threadline.llm.kept import release
 
 #: Most labelled documents a model is fitted on.
 TRAINING_ROWS = 8000
-#: Most characters taken from one training document, so that a few long ones don't fill the driver.
+#: Most characters taken from one training document, so that a few long ones don't fill the driver. Longer
+#: texts give so many stretches, evenly spread from their start to their end.
 TRAINING_CHARS = 20_000
+_STRETCHES = 10
 
 UNDETERMINED = "und"
 
@@ -28,9 +31,17 @@ QUALITY_SEGMENTS = Segments(shortest=5, longest=5, count=1000, ratio=4)
 LANGUAGE_SEGMENTS = Segments(shortest=5, longest=5, count=2000, ratio=2)
 
 
+def _spread(text: Column) -> Column:
+    """``text``, or stretches of a long one that together have ``TRAINING_CHARS`` characters."""
+    size = TRAINING_CHARS // _STRETCHES
+    gap = (F.length(text) - size) / (_STRETCHES - 1)
+    stretches = [F.substr(text, F.floor(gap * i).cast("int") + 1, F.lit(size)) for i in range(_STRETCHES)]
+    return F.when(F.length(text) <= TRAINING_CHARS, text).otherwise(F.concat(*stretches))
+
+
 def _training(labelled: DataFrame, id_col: str, text: str, label: str, bound: int) -> pd.DataFrame:
     narrow = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-              .select(F.col(id_col).alias("id"), F.substring(text, 1, TRAINING_CHARS).alias("text"),
+              .select(F.col(id_col).alias("id"), _spread(F.col(text)).alias("text"),
                       F.col(label).alias("label")))
     return bounded_sample(narrow, "id", bound)
 
@@ -56,6 +67,7 @@ def score_column(model: BinaryModel, text: Column) -> Column:
     """The score of a text column as a column; null counts as empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        release()
         return pd.Series(model.score(texts.tolist()))
 
     return score(F.coalesce(text, F.lit("")))
@@ -70,6 +82,7 @@ def score_texts(docs: DataFrame, model: BinaryModel, keep: list[str], text: str
     schema = narrow.drop("_text").withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             score = model.score(batch["_text"].tolist())
             yield batch.drop(columns="_text").assign(score=score, predicted=(score >= .5).astype(np.int32))

@@ -8,12 +8,13 @@ is several times faster than tokenizing every text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from threadline.llm.kept import kept
+
 #: One run of Latin letters and one of ASCII punctuation: at most two words to the tokenizer.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 
@@ -77,7 +78,6 @@ class WordTokens:
         return [b"".join(map(known, chunks)) for chunks in split]
 
 
-@lru_cache(maxsize=1)
 def word_tokens(definition: str) -> WordTokens:
     """The table of a tokenizer definition, kept for later tasks of the same Python process."""
-    return WordTokens(definition)
+    return kept(WordTokens, definition)
