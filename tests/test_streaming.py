@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff
@@ -10,6 +12,7 @@ from threadline.operators import index as index_ops
 from threadline.operators import posts as post_ops
 from threadline.operators import search as search_ops
 from threadline.sources.tables import corpus_lines, post_lines, search_queries, stop_words
+from threadline.sources.text import read_dump, stream_dump
 from threadline.streaming import jobs
 
 
@@ -99,3 +102,31 @@ def test_running_stream_picks_up_new_files(spark, workdir):
     got = jobs.current_posts(spark, f"{workdir}/out").collect()
     want = post_ops.ingest_posts(lines).collect()
     assert not diff(got, want), diff(got, want)
+
+
+def test_dropped_dump_files_are_taken_in_once(spark, workdir):
+    # Made-up dump files. The second arrival brings an older load late, and repeats an id in one file.
+    def drop(name, *lines):
+        os.makedirs(os.path.dirname(f"{workdir}/in/{name}"), exist_ok=True)
+        with open(f"{workdir}/new", "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+        os.rename(f"{workdir}/new", f"{workdir}/in/{name}")
+
+    def run():
+        files = stream_dump(spark, f"{workdir}/in", files_per_batch=1)
+        jobs.ingest_dump_files(files, f"{workdir}/out")
+        posts = jobs.current_ingested_posts(spark, f"{workdir}/out").collect()
+        want = post_ops.ingest_posts(read_dump(spark, f"{workdir}/in")).collect()
+        assert not diff(posts, want), diff(posts, want)
+        return {r.id: (r.score, r.title) for r in posts}
+
+    drop("load2/Posts-1.xml", "<posts>", '<row Id="1" PostTypeId="1" Score="5" />', '<row Id="x" Score="1" />', "</posts>")
+    drop("load1/Posts-2.xml", '<row Id="2" />')
+    assert run() == {1: (5, None), 2: (None, None)}
+    drop("load1/Posts-1.xml", '<row Id="1" Score="9" Title="late" />', '<row Id="2" Score="1" />', '<row Id="2" Score="2" />')
+    assert run() == {1: (5, "late"), 2: (2, None)}
+    versions = jobs._raw_table(spark, f"{workdir}/out").versions()
+    assert run() == {1: (5, "late"), 2: (2, None)}
+    assert jobs._raw_table(spark, f"{workdir}/out").versions() == versions == [1, 2, 3]
+    rejected = spark.read.parquet(f"{workdir}/out/rejected").collect()
+    assert [(os.path.basename(r.file), r.line) for r in rejected] == [("Posts-1.xml", '<row Id="x" Score="1" />')]

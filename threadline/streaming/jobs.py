@@ -31,6 +31,7 @@ from threadline.operators import index as index_ops
 from threadline.operators import posts as post_ops
 from threadline.operators import search as search_ops
 from threadline.sources.keyed_table import KeyedTable
+from threadline.sources.text import in_order
 from threadline.streaming.changelog import latest, read_log, write_batch
 
 LINE_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
@@ -123,6 +124,53 @@ def current_posts(spark: SparkSession, output: str) -> DataFrame:
     return _posts_table(spark, output).read()
 
 
+_RAW_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("attribute", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("at", T.StructType([
+        T.StructField("load_no", T.IntegerType()), T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.StructType([T.StructField("block", T.LongType()), T.StructField("seq", T.LongType())]))]))])
+
+
+def _raw_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/attributes", _RAW_SCHEMA, ["id", "attribute"])
+
+
+def ingest_dump_files(files: DataFrame, output: str, available_now: bool = True,
+                      interval: str = "1 minute") -> list[StreamingQuery]:
+    """Keeps posts current as dump text files land (:func:`~threadline.sources.text.stream_dump`).
+
+    The table ``<output>/attributes`` holds the newest value of each post attribute with the place of the
+    line that it came from. A batch is merged by these places, so files may arrive in any order, and no
+    state but the table is needed: long texts never lie in the memory of a state store. Lines that hold
+    ``<row`` but no valid Id are logged to ``<output>/rejected``.
+    """
+    wanted = ["Id", *[attribute for _, attribute, _ in post_ops.POST_COLUMNS]]
+
+    def newest(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return (rows.unionByName(changes).groupBy("id", "attribute")
+                .agg(F.max_by("value", "at").alias("value"), F.max("at").alias("at")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table = _raw_table(batch.sparkSession, output)
+        if batch_id <= max(table.applied(), default=-1):
+            return
+        lines = in_order(batch)
+        write_batch(post_ops.rejected_post_lines(lines), f"{output}/rejected", batch_id)
+        values = post_ops.first_attributes(post_ops.lines_with_id(lines), "id", post_ops.line_order().alias("at"))
+        table.merge(values.where(F.col("qualifier").isin(wanted))
+                    .select("id", F.col("qualifier").alias("attribute"), "value", "at"), [batch_id], newest)
+
+    return _finish([_start(files, output, "files", sink, mode="append", available_now=available_now,
+                           interval=interval)], available_now)
+
+
+def current_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
+    """The typed posts of the files that :func:`ingest_dump_files` has taken in."""
+    values = [F.max(F.when(F.col("attribute") == attribute, F.col("value"))).alias(name)
+              for name, attribute, _ in post_ops.POST_COLUMNS]
+    return post_ops.typed_posts(_raw_table(spark, output).read().groupBy("id").agg(*values))
+
+
 # Answers per user ----------------------------------------------------------
 
 _OWNER_DELTA = T.StructType([T.StructField("owner_user_id", T.LongType()),
