@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from threadline.functions.text import clean_term, split_tokens
 from threadline.operators import index as index_ops
-from threadline.plans import index
+from threadline.plans import index, search
 from threadline.sources.tables import corpus_lines, stop_words
 
 
@@ -76,3 +78,33 @@ def test_term_count_round_trip(spark):
     back = index_ops.parse_term_counts(index_ops.term_count_lines(built)).collect()
     assert sorted(map(tuple, back)) == [("cat", "a:b.txt", 3), ("dog", "d", 1)]
     assert [r.doc for r in index_ops.left_out_documents(built).collect()] == ["x y"]
+
+
+def test_a_stored_index_is_sorted_and_looked_up_in_place(spark, workdir, capsys):
+    rows = [(t[0], t, f"d{d}", (d * 7) % 5 + 1) for t in ("spark", "stream", "stage", "hash") for d in range(30)]
+    index = spark.createDataFrame(rows, "shard string, term string, doc string, tf long")
+    index_ops.write_index(index, f"{workdir}/index")
+    files = sorted(set(spark.read.parquet(f"{workdir}/index").inputFiles()))
+    for file in files:
+        stored = [(r.term, -r.tf, r.doc) for r in spark.read.parquet(file).collect()]
+        assert stored == sorted(stored)
+    with pytest.raises(AnalysisException):
+        index_ops.write_index(index, f"{workdir}/index")
+    found = search.run_lookup_terms(spark, f"{workdir}/index", ["stage", "Spark", "stage"])
+    assert sorted(map(tuple, found.collect())) == sorted(r[1:] for r in rows if r[1] == "stage")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [shard" in plan and "PushedFilters: [In(term" in plan and "Exchange" not in plan
+
+
+def test_exports_report_what_they_leave_out(spark, workdir):
+    # Made-up names: a no-break space is white space too.
+    lines = spark.createDataFrame([("a b.txt", 1, "cat"), ("c\u00a0d.txt", 1, "cat"), ("e.txt", 1, "cat")],
+                                  "doc string, line_no int, line string")
+    lines.write.parquet(f"{workdir}/in/corpus_lines.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{workdir}/in/stop_words.parquet")
+    for number, export in enumerate((index.index_text_lines, index.export_term_counts)):
+        got = export(spark, f"{workdir}/in", f"{workdir}/out{number}").collect()
+        assert [r.line.strip() for r in got] == ["cat\te.txt:1"]
+        left_out = spark.read.parquet(f"{workdir}/out{number}/_left_out").collect()
+        assert sorted(r.doc for r in left_out) == ["a b.txt", "c\u00a0d.txt"]

@@ -56,22 +56,24 @@ def _report_left_out(spark: SparkSession, index: DataFrame, path: str) -> None:
     ops.left_out_documents(index).write.parquet(f"{path}/_left_out")
 
 
-def index_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The index as ``term<TAB>doc:tf ...`` lines in sharded text files, with
-    the documents left out (white space in the name) reported beside them."""
-    index = corpus_index(spark, folder)
-    root = scratch_path(spark, "index-text")
-    lines = ops.index_text_lines(index)
-    ops.write_index_text(lines, f"{root}/lines")
+def index_text_lines(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """The index as ``term<TAB>doc:tf ...`` lines in sharded text files below
+    the new ``output_path`` (by default a scratch folder), in ``lines``. The
+    documents left out (white space in the name) are in ``_left_out``."""
+    index = build_inverted_index(spark, folder)
+    root = output_path or scratch_path(spark, "index-text")
+    ops.write_index_text(ops.index_text_lines(index), f"{root}/lines")
     _report_left_out(spark, index, root)
     raw = spark.read.schema("value STRING, shard STRING").text(f"{root}/lines")
     return raw.selectExpr("shard", "split_part(value, '\t', 1) AS term", "value AS line")
 
 
-def export_term_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """``term<TAB>doc:tf`` lines written as text, left-out documents reported."""
-    index = corpus_index(spark, folder)
-    root = scratch_path(spark, "term-counts")
+def export_term_counts(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """``term<TAB>doc:tf`` lines written as text below the new ``output_path``
+    (by default a scratch folder), in ``lines``, left-out documents in
+    ``_left_out``."""
+    index = build_inverted_index(spark, folder)
+    root = output_path or scratch_path(spark, "term-counts")
     write_lines(ops.term_count_lines(index), "line", f"{root}/lines")
     _report_left_out(spark, index, root)
     return spark.read.text(f"{root}/lines").withColumnRenamed("value", "line")
