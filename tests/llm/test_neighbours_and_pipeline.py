@@ -33,6 +33,16 @@ def test_neighbours_of_odd_vectors(spark):
     assert nearest_neighbours(vectors.where("vec_id >= 5000"), F.lit(True)).count() == 0
 
 
+def test_equally_near_vectors_and_repeated_rows(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0, [1.0, 0.0, 0.0, 0.0])] + [(i, [1.0, *map(float, rng.integers(-3, 4, 3))]) for i in range(1, 600)]
+    vectors = spark.createDataFrame(rows + rows[:40], "vec_id long, embedding array<double>").selectExpr(
+        "*", "1 as rank", "'x' as `group`", "'x' as vector", "'x' as score")
+    got = nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 21))
+    assert [r.vec_id for r in got] == list(range(1, 21)) and {r.score for r in got} == {1.0}
+
+
 def test_pipeline_stages(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -4,7 +4,8 @@ Vectors are dealt to the lists of the centre nearest to them, and a query probes
 centres. How many is measured on the sample that the centres are fitted on: as few as keep the wanted
 share of true neighbours. Within a list, vectors are compared a block of columns at a time in a random
 rotation, where any columns are a fair sample of the distance. A hypothesis test on the partial distance
-drops candidates that are almost surely farther than the best found so far.
+drops candidates that are almost surely farther than the best found so far. The best of a query's nearest
+lists are found first, and set the limit for all others it probes.
 
 Equal vectors are searched once and keep only as many ids as a result can show.
 """
@@ -25,8 +26,12 @@ from threadline.session import scratch_path
 SAMPLE = 20_000
 #: Vectors of a list, and queries, that one task compares at once.
 BLOCK = 4000
+#: Nearest lists of a query that set the limit for its others.
+FIRST_LISTS = 4
 #: Columns compared between tests.
 COLUMNS = 16
+#: Pairs of a query and a vector that are held at once.
+PAIRS = 500_000
 #: How many standard errors a partial distance must exceed the limit by.
 CAUTION = 2.1
 
@@ -45,7 +50,7 @@ class Lists:
 
 
 def fit_lists(sample: np.ndarray, lists: int, k: int, recall: float) -> Lists:
-    """Spherical k-means, then the fewest probes that find ``recall`` of the sample's own neighbours."""
+    """Spherical k-means, then the fewest probes that find ``recall`` of the ``k`` nearest in the sample."""
     rng = np.random.default_rng(7)
     centres = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)]
     for _ in range(10):
@@ -70,31 +75,46 @@ def rotation(dimensions: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def scan(query: np.ndarray, turned: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, k: int,
-         turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and inner products of the ``k`` nearest of a list's ``vectors``.
+def scan(queries: np.ndarray, limits: np.ndarray, vectors: np.ndarray, k: int,
+         turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of queries, of their ``k`` nearest of a list's ``vectors``, and the inner products.
 
-    ``turned`` are the vectors rotated, ``lengths`` their squared lengths. The first vectors are compared
-    in full and set the limit. An inner product of at least ``limit`` means a squared distance of at
-    most ``|query|² + |vector|² - 2 limit``, which partial distances are tested against.
+    ``limits`` are inner products that a query's candidates must reach. A query without one (minus infinity)
+    takes it from the first vectors, compared in full. An inner product of at least ``limit`` means a squared
+    distance of at most ``|query|² + |vector|² - 2 limit``, which partial distances are tested against.
+    Of equally near vectors those that come first are taken.
     """
-    first = min(len(vectors), max(4 * k, 256))
-    scores = vectors[:first] @ query
-    left = np.arange(first, len(vectors))
-    if len(left):
-        limit = np.partition(scores, -k)[-k]
-        allowed = np.maximum(0, query @ query + lengths[left] - 2 * limit)
-        rotated, partial, size = query @ turn, np.zeros(len(left)), len(query)
-        for start in range(0, size, COLUMNS):
+    size, found = queries.shape[1], []
+    turned, lengths = vectors @ turn, (vectors * vectors).sum(1)
+    step = max(1, PAIRS // len(vectors))
+    for low in range(0, len(queries), step):
+        own, limit = queries[low:low + step], limits[low:low + step].copy()
+        new = np.flatnonzero(np.isneginf(limit))
+        if len(new) and len(vectors) >= k:
+            limit[new] = np.partition(own[new] @ vectors[:4 * k].T, -k, axis=1)[:, -k]
+        rotated, end = own @ turn, min(COLUMNS, size)
+        allowed = np.maximum(0, (own * own).sum(1)[:, None] + lengths - 2 * limit[:, None])
+        partial = ((rotated[:, :end] ** 2).sum(1)[:, None] + (turned[:, :end] ** 2).sum(1)
+                   - 2 * rotated[:, :end] @ turned[:, :end].T)
+        stay = _may_reach(partial, allowed, end, size)
+        (row, at), partial, allowed = np.nonzero(stay), partial[stay], allowed[stay]
+        for start in range(end, size, COLUMNS):
             end = min(start + COLUMNS, size)
-            partial = partial + ((turned[left, start:end] - rotated[start:end]) ** 2).sum(1)
-            slack = (1 + CAUTION / np.sqrt(end)) ** 2 if end < size else 1 + 1e-9
-            stay = partial * (size / end) <= allowed * slack + 1e-12
-            left, partial, allowed = left[stay], partial[stay], allowed[stay]
-    found = np.r_[np.arange(first), left]
-    exact = (vectors[found] * query).sum(1)
-    best = np.argsort(-exact, kind="stable")[:k]
-    return found[best], exact[best]
+            partial = partial + ((turned[at, start:end] - rotated[row, start:end]) ** 2).sum(1)
+            stay = _may_reach(partial, allowed, end, size)
+            row, at, partial, allowed = row[stay], at[stay], partial[stay], allowed[stay]
+        exact = (vectors[at] * own[row]).sum(1)
+        order = np.lexsort((at, -exact, row))
+        row, at, exact = row[order], at[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best] + low, at[best], exact[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _may_reach(partial: np.ndarray, allowed: np.ndarray, seen: int, size: int) -> np.ndarray:
+    """Whether distances over the ``seen`` columns leave it likely that those over all are within ``allowed``."""
+    slack = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
+    return partial * (size / seen) <= allowed * slack + 1e-9
 
 
 def _stored(frame: DataFrame, label: str) -> DataFrame:
@@ -110,6 +130,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     Rows where ``is_query`` holds are the queries. Nearness is the inner product in double precision,
     ties go to the smaller id, and fewer than ``k`` rows come back if there are no more. Null and zero
     vectors, and those with null or non-finite components or another length than most, take no part.
+    Rows that are equal in all they give here count once; other columns don't matter, whatever their names.
     """
     spark = vectors.sparkSession
     values = F.col(vector).cast("array<double>")
@@ -121,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     schema = "query_id long, rank int, vec_id long, score double"
     if sizes is None:
         return spark.createDataFrame([], schema)
-    rows = _stored(rows.where(F.size("vector") == sizes["size"]), "vectors")
+    rows = _stored(rows.where(F.size("vector") == sizes["size"]).distinct(), "vectors")
 
     by_vector = Window.partitionBy("vector").orderBy("vec_id")
     members = (rows.select("vector", "vec_id").withColumn("place", F.row_number().over(by_vector))
@@ -134,41 +155,52 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     total = groups.count()
     sample = np.array(groups.orderBy(F.xxhash64("group")).limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist())
-    lists = fit_lists(sample, max(1, min(4096, total // 500)), k, recall)
+    # Of a query's k nearest vectors, the sample holds its own share; farther ones would ask for more probes.
+    lists = fit_lists(sample, max(1, min(4096, total // 500)), max(1, round(k * len(sample) / total)), recall)
     vector_blocks, query_blocks = (1 + total // (BLOCK * len(lists.centres)), 1 + asked.count() // BLOCK)
 
-    def dealt(count: int, copies: str) -> object:
-        """Rows with the lists of their ``count`` nearest centres."""
+    def dealt(frame: DataFrame, count: int) -> DataFrame:
+        """Rows with the lists of their ``count`` nearest centres; ``near`` is true for the nearest ones."""
         def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    near = lists.nearest(np.stack(batch["vector"].to_list()), count)
-                    yield batch.assign(list=list(near.astype(np.int32)))
+                    x = np.stack(batch["vector"].to_list())
+                    first, near = lists.nearest(x, min(count, FIRST_LISTS)), lists.nearest(x, count)
+                    yield batch.assign(list=list(near.astype(np.int32)), first=list(first.astype(np.int32)))
 
-        frame = groups.select("group", "vector") if copies == "vectors" else queries
-        return frame.mapInPandas(deal, "group long, vector array<double>, list array<int>").select(
-            "group", "vector", F.explode("list").alias("list"))
+        rows = frame.select("group", "vector").mapInPandas(
+            deal, "group long, vector array<double>, list array<int>, first array<int>")
+        return rows.select("group", "vector", "first", F.explode("list").alias("list")).withColumn(
+            "near", F.array_contains("first", F.col("list"))).drop("first")
 
     hashed = F.xxhash64("group")
-    stock = (dealt(1, "vectors").withColumn("v", F.pmod(hashed, F.lit(vector_blocks)))
+    stock = (dealt(groups, 1).drop("near").withColumn("v", F.pmod(hashed, F.lit(vector_blocks)))
              .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>"))))
-    wanted = (dealt(lists.probes, "queries").withColumn("q", F.pmod(hashed, F.lit(query_blocks)))
+    wanted = (dealt(queries, lists.probes).withColumn("q", F.pmod(hashed, F.lit(query_blocks)))
               .withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1)).cast("array<long>"))))
     turn = rotation(sizes["size"])
 
     def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(block):
-            own, groups = np.stack(block["vector"].to_list()), block["group"].to_numpy()
-            turned, lengths = own @ turn, (own * own).sum(1)
-            for group, query in zip(queries["group"], queries["vector"]):
-                at, scores = scan(query, turned, own, lengths, min(k + 1, len(own)), turn)
-                found.append(pd.DataFrame({"asked": group, "group": groups[at], "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"asked": [], "group": [], "score": []})
-
-    keys = ["list", "v", "q"]
-    hits = wanted.groupBy(*keys).cogroup(stock.groupBy(*keys)).applyInPandas(
-        compare, "asked long, group long, score double")
+        if not len(queries) or not len(block):
+            return pd.DataFrame({"asked": [], "group": [], "score": []})
+        block = block.sort_values("group")
+        row, at, scores = scan(np.stack(queries["vector"].to_list()), queries["limit"].to_numpy(np.float64),
+                               np.stack(block["vector"].to_list()), k + 1, turn)
+        return pd.DataFrame({"asked": queries["group"].to_numpy()[row], "group": block["group"].to_numpy()[at],
+                             "score": scores})
+
+    def compared(queries: DataFrame) -> DataFrame:
+        keys = ["list", "v", "q"]
+        return queries.groupBy(*keys).cogroup(stock.groupBy(*keys)).applyInPandas(
+            compare, "asked long, group long, score double")
+
+    no_limit = F.lit(float("-inf"))
+    near = _stored(compared(wanted.where("near").withColumn("limit", no_limit)), "near-lists")
+    by_score = Window.partitionBy("asked").orderBy(F.desc("score"), "group")
+    limits = (near.withColumn("place", F.row_number().over(by_score)).where(F.col("place") == k + 1)
+              .select(F.col("asked").alias("group"), F.col("score").alias("limit")))
+    hits = near.unionByName(compared(wanted.where("not near").join(limits, "group", "left")
+                                     .withColumn("limit", F.coalesce("limit", no_limit))))
     best_groups = Window.partitionBy("asked").orderBy(F.desc("score"), "group")
     best_rows = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     best = (hits.withColumn("place", F.row_number().over(best_groups)).where(F.col("place") <= k + 1)
