@@ -1,6 +1,7 @@
 """Classifiers, page text and packing on small tables made up for these tests."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -82,6 +83,38 @@ def test_page_text_inside_layout_names():
         assert html_text.main_text(f"<{tag}>{body}</{tag}><div class='related'><article>{body}</article></div>") == want
 
 
+def test_page_text_with_missing_and_crossed_end_tags():
+    def text(inner):
+        return html_text.main_text(f"<article>{inner}</article>")
+
+    assert text("<p class='ad'>Buy now<p>Kept text.") == "Kept text."
+    assert text("<ul><li class='ad'>Buy<li>One<li>Two</ul>") == "One\n\nTwo"
+    assert text("<table><tr><td class='promo'>Buy<td>Cell<tr><td>Next</table><p>End") == "Cell\n\nNext\n\nEnd"
+    assert text("<dl><dt>Term<dd class='ad'>Buy<dt>Other</dl>") == "Term\n\nOther"
+    assert text("<p>Read <span class='ad'><span>Buy</span> cheap stuff</span> on.</p>") == "Read\n\non."
+    assert text("<p>One <b>two</p><p>three</b> four</p>") == "One two\n\nthree four"
+
+
+def test_page_text_without_elements_named_in_several_words():
+    first, second = "word " * 60 + "first.", "word " * 45 + "second."
+    want = f"{first}\n\n{second}"
+    for name in ("comment-list", "comments-area", "disqus_thread", "cookie-notice", "ad-slot", "related-posts", "adSlot"):
+        other = f"<div class='{name}'><p>{'other ' * 40}</p></div>"
+        assert html_text.main_text(f"<article><p>{first}</p>{other}<p>{second}</p></article>") == want, name
+        assert html_text.main_text(f"<p>{first}</p><p>{second}</p>{other}") == want, name
+    assert html_text.main_text(f"<article class='post comments-open'><p>{first}</p></article>") == first
+
+
+def test_page_text_of_short_and_long_pages():
+    short = "This page has one text of no more than eleven words."
+    assert html_text.main_text(f"<html><body><p>{short}</p></body></html>") == short
+    items = 100_000
+    started = time.monotonic()
+    for start in ("<li>x", "<b>x", "<div>x", "<b>x<div></div>"):
+        assert html_text.main_text(f"<article><ul>{start * items}</article>").count("x") == items
+    assert time.monotonic() - started < 60
+
+
 def test_page_text_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<article><p>cut o"), (4, "<script>never closed"), (4, "<script>never closed")]
     pages = spark.createDataFrame(rows, "page_id long, html string")

@@ -9,7 +9,8 @@ A decision tree, trained on the labelled blocks below, keeps or drops it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from html.parser import HTMLParser
@@ -30,16 +31,49 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Whole names in a class, id or role that mean something other than the article. Longer names that hold
-#: such a word often belong to the layout around the article, such as ``content-sidebar-wrap``.
-ASIDE_NAME = re.compile(
-    r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|side-bar|widget|share|social|footer|masthead|login|search)", re.I)
-#: Names of lists of comments or of other articles, whose entries may be articles in the markup.
-LIST_NAME = re.compile(r"(related|recommended|comments?|replies|respond|disqus)", re.I)
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD = {"title", "meta", "link", "script", "style", "base", "noscript", "template"}
+#: Elements whose end tag closes them even around a block that is still open, which then goes on without them.
+FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "s", "small", "strike", "strong", "tt", "u"}
+CELLS = {"td", "th"}
+#: What the start of an element closes, and the elements that shield what is open around them.
+CLOSES = {
+    "li": ({"li"}, {"ul", "ol", "menu", "table", *CELLS}),
+    "dt": ({"dt", "dd"}, {"dl", "table", *CELLS}),
+    "dd": ({"dt", "dd"}, {"dl", "table", *CELLS}),
+    "td": (CELLS, {"table"}),
+    "th": (CELLS, {"table"}),
+    "tr": ({"tr"}, {"table"}),
+    **{part: ({"thead", "tbody", "tfoot", "tr"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
+}
+P_SHIELD = {"table", "caption", "object", "template", "button", *CELLS}
+#: Words in a class, id or role that mean adverts, notices or the like.
+NOISE_WORD = re.compile(r"ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?s?|banner|cookies?|consent|notice|popup|modal"
+                        r"|newsletter|subscribe", re.I)
+#: Words that mean a place beside the article, or the layout that holds both if the name has a layout word too.
+PLACE_WORD = re.compile(r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|share|sharing|social|footer|masthead|login|search"
+                        r"|complementary|contentinfo", re.I)
+LAYOUT_WORD = re.compile(r"wrap|wrapper|container|content|layout|page|main|inner|outer", re.I)
+#: Words of lists of comments or of other articles, whose entries may be articles in the markup.
+LIST_WORD = re.compile(r"related|recommended|comments?|replies|respond|disqus", re.I)
+#: First words of names that only say what a page has or lacks, such as ``has-sidebar``; ``comments-open`` is alike.
+STATE_WORD = re.compile(r"has|with|no|without|is", re.I)
 ARTICLE_NAME = re.compile(r"(?<![a-z])(article|post-?(body|content)|entry-?content|story|main-?content)(?![a-z])", re.I)
 
 
+def named_role(name: str) -> str:
+    """What one class, id or role says of its element: ``aside`` for lists of comments or of other articles,
+    ``named`` for adverts, notices and side matter, which an article inside overrules, or nothing."""
+    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
+    if not words or STATE_WORD.fullmatch(words[0]) or words[-1].lower() in ("open", "closed"):
+        return ""
+    if any(map(LIST_WORD.fullmatch, words)):
+        return "aside"
+    if any(map(NOISE_WORD.fullmatch, words)):
+        return "named"
+    return "named" if any(map(PLACE_WORD.fullmatch, words)) and not any(map(LAYOUT_WORD.fullmatch, words)) else ""
+
+
 @dataclass
 class Block:
     """A run of text without a block element inside it."""
@@ -52,10 +86,15 @@ class Block:
 
 
 class _Blocks(HTMLParser):
+    """Collects blocks. Elements that HTML closes without an end tag are closed where it does so."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []
+        #: Places in ``open`` of each element's tag, so that nothing is searched for.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.block_places: list[int] = []
         self.depth = {"silent": 0, "aside": 0, "article": 0, "link": 0, "named": 0}
         #: For each open article element, how many elements around it are only named as something else.
         self.around: list[int] = []
@@ -81,56 +120,80 @@ class _Blocks(HTMLParser):
             return "link"
         if tag in ("html", "body"):
             return ""
+        roles = set(map(named_role, names.split()))
         if tag in ARTICLE:
-            return "aside" if re.search("comment", names, re.I) else "article"
-        if names:
-            tokens = names.split()
-            if any(map(LIST_NAME.fullmatch, tokens)):
-                return "aside"
-            if any(map(ASIDE_NAME.fullmatch, tokens)):
-                return "named"
+            return "aside" if "aside" in roles else "article"
+        for role in ("aside", "named"):
+            if role in roles:
+                return role
         return "article" if names and ARTICLE_NAME.search(names) else ""
 
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def _close_implied(self, tag: str) -> None:
+        if tag not in HEAD and self.places["head"]:
+            self._close_to(self.places["head"][-1])
+        if tag == "a" and self.places["a"]:
+            self.handle_endtag("a")
+        if tag in INLINE:
+            return
+        for closed, shield in (CLOSES.get(tag, ((), ())), (("p",), P_SHIELD)):
+            while (place := self._last(closed)) > self._last(shield):
+                self._close_to(place)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._flush()
         elif tag == "br":
             self.parts.append(" ")
+        self._close_implied(tag)
         if tag in VOID:
             return
-        if tag == "body":
-            self._close_to(next((i for i, (name, _) in enumerate(self.open) if name == "head"), len(self.open)))
         role = self._role(tag, attrs)
         if role:
-            if tag not in INLINE or role == "link":
-                self.depth[role] += 1
-            else:
+            if role != "link":
                 self._flush()
-                self.depth[role] += 1
-            self.open.append((tag, role))
-            if tag in ARTICLE and role == "article":
-                self.around.append(self.depth["named"])
-                self.depth["named"] = 0
-        elif tag not in INLINE and tag != "p":
-            self.open.append((tag, role))
+            self.depth[role] += 1
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.block_places.append(len(self.open))
+        self.open.append((tag, role))
+        if tag in ARTICLE and role == "article":
+            self.around.append(self.depth["named"])
+            self.depth["named"] = 0
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if any(role and role != "link" for _, role in self.open[i:]):
-                    self._flush()
-                self._close_to(i)
-                return
+        place = self._last((tag,))
+        if place < 0 or tag not in {"table", "tr", "thead", "tbody", "tfoot", *CELLS} and place < self._last(CELLS):
+            return
+        if tag not in INLINE or not self.block_places or place > self.block_places[-1]:
+            self._close_to(place)
+        elif tag in FORMATTING:
+            self._leave(*self.open[place])
+            self.places[tag].pop()
+            self.open[place] = ("", "")
+
+    def _leave(self, tag: str, role: str) -> None:
+        if role:
+            if role != "link":
+                self._flush()
+            self.depth[role] -= 1
+        if tag in ARTICLE and role == "article":
+            self.depth["named"] = self.around.pop()
 
     def _close_to(self, depth: int) -> None:
-        for tag, role in reversed(self.open[depth:]):
-            if role:
-                self.depth[role] -= 1
-            if tag in ARTICLE and role == "article":
-                self.depth["named"] = self.around.pop()
-        del self.open[depth:]
+        while len(self.open) > depth:
+            tag, role = self.open[-1]
+            self._leave(tag, role)
+            self.open.pop()
+            if tag:
+                self.places[tag].pop()
+                if tag not in INLINE:
+                    self.block_places.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.depth["silent"]:
@@ -186,7 +249,9 @@ LABELLED_BLOCKS = (
     (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (6, 0.9, 60, 0.0, 5, 1.0, 0, 0, 0),
     (25, 0.8, 5, 1.0, 4, 1.0, 0, 0, 0), (40, 0.7, 60, 0.0, 3, 1.0, 0, 0, 0), (12, 0.6, 70, 0.0, 60, 0.0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (6, 0.0, 5, 0.0, 3, 0.0, 0, 0, 0), (9, 0.0, 80, 0.0, 0, 0.0, 0, 0, 0),
-    (5, 0.0, 60, 0.0, 2, 1.0, 0, 0, 0), (3, 0.0, 0, 0.0, 4, 0.0, 0, 0, 0), (8, 0.2, 6, 0.0, 5, 0.0, 0, 0, 0),
+    (5, 0.0, 60, 0.0, 2, 1.0, 0, 0, 0), (8, 0.2, 6, 0.0, 5, 0.0, 0, 0, 0),
+    (11, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (20, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (3, 0.0, 0, 0.0, 14, 0.0, 0, 0, 1), (14, 0.0, 3, 0.0, 0, 0.0, 0, 0, 1),
 )
 
 
@@ -241,7 +306,11 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
-    """Columns ``keep`` with ``text`` and ``n_chars`` (code points), one row per input row."""
+    """Columns ``keep`` with ``text`` and ``n_chars`` (code points), one row per input row, repeated ones too.
+
+    Null and empty pages have an empty text. Pages may have any other columns; ``keep`` must not name
+    ``text`` or ``n_chars``.
+    """
     narrow = pages.select(*keep, F.col(html).alias("_html"))
     schema = narrow.drop("_html").withColumns({"text": F.lit(""), "n_chars": F.lit(0).cast("long")}).schema
 
