@@ -138,6 +138,21 @@ def test_contamination(spark):
     assert decontamination.find_contamination(_docs(spark, texts), asked.where("false")).count() == 0
 
 
+def test_items_of_any_length_are_found_with_a_tenth_of_their_words_changed(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=length)), "") for i, length in enumerate([12, 23, 24, 40, 64, 90, 200] * 3)]
+    texts, around = [], " ".join(rng.choices(words, k=150))
+    for _, text, _ in items:
+        changed = text.split()
+        for place in range(5, len(changed), 10):
+            changed[place] = "other"
+        texts.append(f"{around} {' '.join(changed)} {around}")
+    asked = spark.createDataFrame(items, "item_id long, question string, answer string")
+    got = decontamination.find_contamination(_docs(spark, [*texts, *texts]), asked).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i % len(items)) for i in range(2 * len(items))]
+
+
 def test_long_items_are_found(spark):
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(3000)]

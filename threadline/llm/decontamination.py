@@ -6,7 +6,7 @@ as overlapping parts that fit into one, each with its own full score. Posting li
 blocks with their largest share, and a document-at-a-time search skips items, and then blocks, whose
 bound stays under the threshold (block-max WAND). All items above it are checked: enough of the
 five-word runs of both the question and the answer must occur in the document. One changed word breaks
-five runs, so short texts may instead be found near the passage with few words changed.
+five runs, so a text may instead be found near the passages with few words changed.
 
 A benchmark with more than ``ITEMS_AT_ONCE`` items or parts of items is searched in parts, one pass over the documents each,
 with term statistics taken over all items.
@@ -36,8 +36,6 @@ POSTINGS_PER_BLOCK = 64
 #: Ranges of items for which a term's largest share is kept, to bound many passages at once.
 ITEM_RANGES = 64
 RUN_WORDS = 5
-#: Texts with fewer words can lose over a quarter of their runs to one changed word.
-SHORT_WORDS = 24
 
 
 _WORD = re.compile(r"\w+")
@@ -201,8 +199,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.4
     ``items`` has ``item_id``, ``question`` and ``answer``, and may have ``one_text``, true where the answer
     was only split off the item's text. The result has ``doc_id``, ``item_id``, ``score`` (best share of the
     own BM25 score of the item, or of a part of a long one, in a passage), ``question_overlap`` and
-    ``answer_overlap`` (shares of five-word runs found in the document, or of a short text's words left
-    unchanged near the passage). Both are at least ``overlap``, or that of the whole text is if it is one.
+    ``answer_overlap`` (shares of five-word runs found in the document, or of words left
+    unchanged near the passages). Both are at least ``overlap``, or that of the whole text is if it is one.
     A part without words counts as found; items without words, and null or empty texts, match nothing, nor do rows without an id.
     """
     one_text = F.coalesce("one_text", F.lit(False)) if "one_text" in items.columns else F.lit(False)
@@ -246,32 +244,48 @@ def _share(part: list[str], held: set[tuple[str, ...]], words: list[str], passag
            enough: float) -> float:
     """How many of a part's runs the document holds; a run shorter than the others is looked for by itself.
 
-    If that isn't enough for a short part, the share of its words left unchanged near one of the passages counts.
+    If that isn't enough, the share of its words left unchanged near the passages counts.
     """
     if not part:
         return 1.0
     wanted = runs(part)
     share = len(wanted & (held if len(part) >= RUN_WORDS else runs(words, len(part)))) / len(wanted)
-    if share >= enough or len(part) >= SHORT_WORDS:
+    if share >= enough:
         return share
-    half = PASSAGE_WORDS // 2
-    for i in passages:
-        near = words[max(0, i - 1) * half:(i + 3) * half]
-        there = set(near)
-        if sum(word in there for word in part) >= enough * len(part):
+    for near in _surroundings(passages, words, len(part)):
+        if (Counter(part) & Counter(near)).total() >= enough * len(part):
             share = max(share, _unchanged(part, near))
     return share
 
 
+def _surroundings(passages: Iterable[int], words: list[str], length: int) -> Iterator[list[str]]:
+    """The stretches around passages that can hold a text of ``length`` words that starts or ends in one; each word
+    is in one stretch only."""
+    half = PASSAGE_WORDS // 2
+    margin = half + length
+    start = end = 0
+    for i in sorted(passages):
+        low, high = max(0, i * half - margin), (i + 2) * half + margin
+        if low > end:
+            yield words[start:end]
+            start = low
+        end = high
+    yield words[start:end]
+
+
 def _unchanged(part: list[str], near: list[str]) -> float:
-    """The share of a part's words that stay when the most similar stretch of ``near`` is edited into it word by word."""
-    row = [0] * (len(near) + 1)
+    """The share of a part's words that stay when the most similar stretch of ``near`` is edited into it word by word.
+
+    A row of distances is computed at once: the cheapest way along the row is a running minimum.
+    """
+    numbers = {word: n for n, word in enumerate(set(part))}
+    others = np.fromiter((numbers.get(word, -1) for word in near), np.int64, len(near))
+    along = np.arange(len(near) + 1)
+    row = np.zeros(len(near) + 1, np.int64)
     for i, word in enumerate(part, 1):
-        new = [i]
-        for j, other in enumerate(near, 1):
-            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (word != other)))
-        row = new
-    return 1 - min(row) / len(part)
+        new = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (others != numbers[word]))]
+        row = np.minimum.accumulate(new - along) + along
+    return 1 - int(row.min()) / len(part)
 
 
 def with_answers(items: DataFrame, text: str = "text") -> DataFrame:
