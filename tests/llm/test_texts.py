@@ -36,6 +36,20 @@ def test_toxicity_and_quality_of_held_out_documents(spark):
         assert (found["predicted"] == found[label]).mean() > 0.95
 
 
+def test_short_toxic_words_are_learned(spark):
+    # Made-up abuse in made-up sentences.
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(600):
+        words = [f"w{n}" for n in rng.integers(0, 300, rng.integers(1, 200))]
+        if i % 5 == 0:
+            words.insert(len(words) // 2, "zrk" if i % 2 else "xumm")
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    model = classifiers.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    scores = model.score(["she is xumm", "you zrk", "she is here", "", "word " * 100 + "xumm", "word " * 100_000])
+    assert (scores >= .5).tolist() == [True, True, False, False, True, False]
+
+
 def test_classifiers_define_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, "x"), (2, "", "en", "x"), (3, "12 34", "en", "x"), (3, "12 34", "en", "x")], DOCS)
     model = classifiers.fit_languages(docs.where("false"))

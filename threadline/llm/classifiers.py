@@ -26,7 +26,7 @@ _STRETCHES = 10
 
 UNDETERMINED = "und"
 
-TOXIC_SEGMENTS = Segments(shortest=7, longest=9, at_word_start=True, count=60, ratio=12)
+TOXIC_SEGMENTS = Segments(shortest=8, longest=10, at_word_start=True, count=5000, ratio=12, evidence=1.5, gap=2)
 QUALITY_SEGMENTS = Segments(shortest=5, longest=5, count=1000, ratio=4)
 LANGUAGE_SEGMENTS = Segments(shortest=5, longest=5, count=2000, ratio=2)
 
@@ -54,7 +54,7 @@ def fit_binary(labelled: DataFrame, label: str, how: Segments, match: int, windo
 
 
 def fit_toxicity(labelled: DataFrame, label: str = "toxic", **columns: object) -> BinaryModel:
-    """Abuse shows in single words, so segments are word beginnings and windows are short."""
+    """Abuse shows in single words, so segments are short words and beginnings of longer ones, and windows are short."""
     return fit_binary(labelled, label, TOXIC_SEGMENTS, match=7, window=200, **columns)
 
 

@@ -27,32 +27,40 @@ _TAIL = bytes(range(128, 224))
 
 @dataclass(frozen=True)
 class Segments:
-    """How dictionary segments are chosen: their lengths in bytes, whether they start words,
-    how many a class gets, and how many times more frequent than elsewhere they must be."""
+    """How dictionary segments are chosen: their lengths in bytes, whether they start words (shorter
+    words are then taken whole), how many a class gets at most, and how many times more frequent than
+    elsewhere they must be.
+
+    ``evidence`` guards against chance: with it, a rarer segment must be the more typical of its class, and
+    the more so the more segments there are. ``gap`` spaces stand between words, in texts too; with more of them
+    short words are long enough to match."""
 
     shortest: int = 5
     longest: int = 5
     at_word_start: bool = False
     count: int = 1000
     ratio: float = 4.0
+    evidence: float = 0.0
+    gap: int = 1
 
 
 def _segments(text: str, how: Segments) -> set[bytes]:
     found: set[bytes] = set()
     if how.at_word_start:
         for word in set(text.encode().split()):
-            spaced = b" " + word + b" "
-            found.update(spaced[:n] for n in range(how.shortest, min(how.longest, len(spaced)) + 1))
+            spaced = b" " * how.gap + word + b" " * how.gap
+            found.update(spaced[:n] for n in range(min(how.shortest, len(spaced)), min(how.longest, len(spaced)) + 1))
     else:
-        data = normal(text)
+        data = normal(text, how.gap)
         for n in range(how.shortest, how.longest + 1):
             found.update(data[i:i + n] for i in range(len(data) - n + 1))
     return found
 
 
-def normal(text: str) -> bytes:
-    """The text as UTF-8 with each run of ASCII white space as one space, framed by spaces."""
-    return b" " + b" ".join(text.encode().split()) + b" "
+def normal(text: str, gap: int = 1) -> bytes:
+    """The text as UTF-8 with each run of ASCII white space as ``gap`` spaces, framed by as many."""
+    space = b" " * gap
+    return space + space.join(text.encode().split()) + space
 
 
 def dictionaries(texts: list[str], labels: list, how: Segments) -> dict[object, bytes]:
@@ -72,8 +80,9 @@ def dictionaries(texts: list[str], labels: list, how: Segments) -> dict[object,
             if n >= 3:
                 inside = (n + .5) / (total[label] + 1)
                 outside = (everywhere[segment] - n + .5) / (others + 1)
-                if inside > how.ratio * outside:
-                    rated.append((n * math.log(inside / outside), segment))
+                evidence = n * math.log(inside / outside)
+                if inside > how.ratio * outside and evidence >= how.evidence * math.log(len(counts)):
+                    rated.append((evidence, segment))
         rated.sort(reverse=True)
         chosen = _without_parts([s for _, s in rated], how) if how.at_word_start else [s for _, s in rated[:how.count]]
         built[label] = (b"\0" if how.at_word_start else b"").join(reversed(chosen)) + _TAIL
@@ -97,6 +106,7 @@ class Compressors:
     contents: dict[object, bytes]
     match: int
     window: int
+    gap: int = 1
     _ready: list = field(default_factory=list, repr=False)
 
     def __getstate__(self) -> dict:
@@ -115,7 +125,7 @@ class Compressors:
 
     def sizes(self, text: str) -> np.ndarray:
         """Compressed bytes per window (rows) and class (columns); the whole text is covered."""
-        data = normal(text)
+        data = normal(text, self.gap)
         step = self.window
         return np.array([[len(c.compress(data[i:i + step] + _TAIL)) for c in self._compressors()]
                          for i in range(0, len(data), step)], dtype=np.float64)
@@ -192,10 +202,10 @@ def train_binary(texts: list[str], labels: list[int], how: Segments, match: int,
     features = np.zeros((len(y), 5))
     for k in sorted(set(half)):
         rest = np.flatnonzero(half != k) if half.any() else np.arange(len(y))
-        coder = Compressors(dictionaries([texts[i] for i in rest], [labels[i] for i in rest], how), match, window)
+        coder = Compressors(dictionaries([texts[i] for i in rest], [labels[i] for i in rest], how), match, window, how.gap)
         for i in np.flatnonzero(half == k):
             features[i] = differences(coder, texts[i])
-    return BinaryModel(Compressors(dictionaries(texts, labels, how), match, window), calibrate(features, y))
+    return BinaryModel(Compressors(dictionaries(texts, labels, how), match, window, how.gap), calibrate(features, y))
 
 
 def bounded_sample(labelled: DataFrame, id_col: str, bound: int) -> pd.DataFrame:
