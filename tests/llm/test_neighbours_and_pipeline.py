@@ -56,3 +56,10 @@ def test_pipeline_stages(spark):
         assert stage(spark, docs.where("false"), folder).count() == 0, name
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() > 100
+
+
+def test_line_stage_keeps_a_column_named_like_its_count(spark):
+    docs = spark.createDataFrame([(1, "a b", 3, 7), (2, "a b", 3, 8), (3, "a b\nc", 5, 9)],
+                                 "doc_id long, text string, n_chars int, n_removed int")
+    got = sorted(map(tuple, corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()))
+    assert got == [(1, "a b", 3, 7), (3, "c", 1, 9)]

@@ -216,16 +216,16 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30) -> DataF
             .groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("removed")))
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one, and ``n_removed`` lines gone from each.
+def remove_repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30, count: str = "n_removed") -> DataFrame:
+    """``docs`` without the lines that repeat an earlier one, and in column ``count`` how many are gone from each.
 
     A line repeats another if at most ``edits`` characters differ, or none if it is shorter than
     ``shortest`` characters. Blank lines always stay. The first of all lines that repeat each other stays, in order of ``doc_id``
     and line number. Every row stays, its text possibly empty. A null text stays null, and a row without
     an id is left as it is. Rows with the same ``doc_id`` and text count as one document. All columns
-    are kept; one named ``n_removed`` is replaced.
+    are kept; one named like ``count`` is replaced.
     """
-    columns = [c for c in docs.columns if c != "n_removed"]
+    columns = [c for c in docs.columns if c != count]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
                        F.xxhash64(F.col("doc_id").cast("long")).alias("id_key"))
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -240,7 +240,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 30) -
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept)
     return touched.unionByName(untouched).select(
         *[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in columns],
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
+        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias(count))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
