@@ -26,7 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier one holds; those with nothing else left are gone."""
-    kept = lines.remove_repeated_lines(docs).where("n_removed = 0 or text <> ''").drop("n_removed")
+    count = max(docs.columns, key=len) + "_removed"  # longer than any name that the documents have
+    kept = lines.remove_repeated_lines(docs, count=count).where((F.col(count) == 0) | (F.col("text") != "")).drop(count)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
