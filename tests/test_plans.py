@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,14 @@ def test_search_top_k_is_limited_before_its_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("parse", [index_ops.parse_index_text, index_ops.index_entries])
+def test_index_lines_are_not_repeated_for_each_entry(spark, parse):
+    """A line as long as a common term's list is not carried along with, nor split again for, every entry."""
+    lines = spark.createDataFrame([("t", "the\ta:2 b:1 ")], "shard STRING, line STRING")
+    carried = re.search(r"Generate explode\(.*\), \[(.*?)\], false", _plan(parse(lines))).group(1)
+    assert "term#" in carried and "line#" not in carried
+
+
 def test_posting_counts_combine_map_side(spark):
     docs = spark.createDataFrame([("d", "a b a")], "doc STRING, line STRING")
     words = spark.createDataFrame([("the",)], "word STRING")

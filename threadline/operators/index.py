@@ -131,8 +131,9 @@ def parse_index_text(lines: DataFrame) -> DataFrame:
     """Index text lines (``shard, line``) back to postings: the line splits at
     its tab, entries on spaces, each entry at its last colon."""
     entries = F.filter(F.split(F.substring_index(F.col("line"), "\t", -1), " "), lambda e: e != "")
-    return (lines.select("shard", F.split_part(F.col("line"), F.lit("\t"), F.lit(1)).alias("term"),
-                         F.explode(entries).alias("entry"))
+    # The term is taken from the line before the line is split into rows, not once per entry.
+    return (lines.select("shard", F.split_part(F.col("line"), F.lit("\t"), F.lit(1)).alias("term"), entries.alias("entries"))
+            .select("shard", "term", F.explode("entries").alias("entry"))
             .select("shard", "term",
                     F.regexp_extract("entry", r"^(.*):([0-9]+)$", 1).alias("doc"),
                     F.regexp_extract("entry", r"^(.*):([0-9]+)$", 2).cast("bigint").alias("tf")))
@@ -154,8 +155,9 @@ def index_entries(lines: DataFrame) -> DataFrame:
     """
     tab = F.instr("line", "\t")
     pieces = F.filter(F.split(F.substr(F.col("line"), tab + 1), " "), lambda e: e != "")
-    entries = lines.select(F.when(tab > 0, F.substr(F.col("line"), F.lit(1), tab - 1)).alias("term"),
-                           F.explode(F.when(tab > 0, pieces).otherwise(F.array("line"))).alias("entry"))
+    entries = (lines.select(F.when(tab > 0, F.substr(F.col("line"), F.lit(1), tab - 1)).alias("term"),
+                            F.when(tab > 0, pieces).otherwise(F.array("line")).alias("entries"))
+               .select("term", F.explode("entries").alias("entry")))
     pattern = r"(?s)\A(.+):([0-9]+)\z"
     tf = F.regexp_extract("entry", pattern, 2).try_cast("int")
     return entries.select("term", "entry",
