@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff
@@ -47,6 +49,32 @@ def test_stream_answers_per_user_equals_batch(spark, workdir):
     assert not diff(got, want), diff(got, want)
 
 
+def _made_up_answers(spark, root):
+    """Two files of made-up lines: the second moves answer 1 to another user and takes the owner of answer 2."""
+    files = [["1\" OwnerUserId=\"7", "2\" OwnerUserId=\"7", "3\" OwnerUserId=\"8"], ["1\" OwnerUserId=\"8", "2\" OwnerUserId=\""]]
+    for load, posts in enumerate(files, 1):
+        rows = [("Posts.xml", n, f'<row Id="{post}" PostTypeId="2" />', load) for n, post in enumerate(posts)]
+        spark.createDataFrame(rows, jobs.LINE_SCHEMA).coalesce(1).write.parquet(f"{root}/in/a{load}")
+    return jobs.read_stream(spark, f"{root}/in/*", jobs.LINE_SCHEMA, files_per_batch=1)
+
+
+def test_answer_counts_survive_a_stop_between_merge_and_log(spark, workdir, monkeypatch):
+    stream, write = _made_up_answers(spark, workdir), jobs.write_batch
+
+    def stopped(rows, root, batch_id, **options):
+        if batch_id == 1:
+            raise RuntimeError("stopped for the test")
+        write(rows, root, batch_id, **options)
+
+    monkeypatch.setattr(jobs, "write_batch", stopped)
+    with pytest.raises(StreamingQueryException):
+        jobs.answers_per_user(stream, f"{workdir}/out")
+    monkeypatch.setattr(jobs, "write_batch", write)
+    jobs.answers_per_user(stream, f"{workdir}/out")
+    assert [tuple(r) for r in jobs.current_answers_per_user(spark, f"{workdir}/out").collect()] == [(8, 2)]
+    assert not os.path.exists(f"{workdir}/out/_checkpoints/answers/state")
+
+
 def test_stream_merge_equals_batch(spark, workdir):
     lines = post_lines(spark, data_dir("odd"), spread_scan=False)
     out = _land_and_run(spark, lines, F.col("load_no") <= 2, ["load_no", "file", "line_no"],

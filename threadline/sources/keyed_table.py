@@ -83,6 +83,13 @@ class KeyedTable:
         """All rows of a version, the newest by default. A table without versions is empty."""
         return self._rows(self.ranges(version))
 
+    def rewritten(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ranges that the newest merge wrote anew: as they were before it, and as they are."""
+        newest = max(self.versions(), default=0)
+        after, before = self.ranges(newest), self.ranges(newest - 1) if newest > 1 else []
+        kept = {r.path for r in after} & {r.path for r in before}
+        return self._rows(r for r in before if r.path not in kept), self._rows(r for r in after if r.path not in kept)
+
     def lookup(self, values: list) -> DataFrame:
         """The rows whose first key column is one of ``values``. Only ranges that may hold one are read, and
         of their sorted files only the row groups that may."""

@@ -1,7 +1,8 @@
 """Incremental versions of the ingest, table, index and search jobs.
 
-Every job takes a streaming DataFrame and an output folder. Merged state
-lives in Spark's state store under ``<output>/_checkpoints``. Each
+Every job takes a streaming DataFrame and an output folder. Posts and
+resolved queries are merged in Spark's state store under
+``<output>/_checkpoints``, all else in the output itself. Each
 micro-batch merges the rows it changed into a current table (see
 :mod:`threadline.sources.keyed_table`) or writes them to a change log (see
 :mod:`threadline.streaming.changelog`). A stop at any point is safe: on
@@ -17,15 +18,14 @@ where a job takes one) and are returned running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from threadline.functions.attributes import trimmed_bigint, trimmed_int
 from threadline.operators import cells as cell_ops
 from threadline.operators import index as index_ops
 from threadline.operators import posts as post_ops
@@ -71,10 +71,20 @@ def _finish(queries: list[StreamingQuery], available_now: bool) -> list[Streamin
     return queries
 
 
-def _merge_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+def _merge_batch(table: KeyedTable, batch: DataFrame, batch_id: int,
+                 combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
     """Merges the changed rows of a micro-batch, unless an earlier attempt has."""
     if batch_id > max(table.applied(), default=-1):
-        table.merge(batch, [batch_id])
+        table.merge(batch, [batch_id], combine)
+
+
+#: Where a line stands in the dump; later places are greater.
+_PLACE = T.StructType([T.StructField("load_no", T.IntegerType()), T.StructField("file", T.StringType()),
+                       T.StructField("line_no", T.LongType())])
+
+
+def _place() -> Column:
+    return F.struct("load_no", "file", "line_no").cast(_PLACE)
 
 
 # Typed posts ---------------------------------------------------------------
@@ -175,85 +185,48 @@ def current_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
 
 _OWNER_DELTA = T.StructType([T.StructField("owner_user_id", T.LongType()),
                              T.StructField("delta", T.LongType())])
-_OWNER_STATE = T.StructType([T.StructField("type_raw", T.StringType()),
-                             T.StructField("type_ord", T.StringType()),
-                             T.StructField("owner_raw", T.StringType()),
-                             T.StructField("owner_ord", T.StringType())])
+_PLACED = T.StructType([T.StructField("at", _PLACE), T.StructField("value", T.StringType())])
+_OWNER_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("type", _PLACED),
+                              T.StructField("owner", _PLACED)])
 
 
-def _ordinal(load_no: str, file: str, line_no: str) -> F.Column:
-    """Delivery position as text whose byte order is the (load, file, line)
-    order: zero-padded numbers around the file name, NUL-separated."""
-    return F.concat(F.lpad(F.col(load_no).cast("string"), 10, "0"), F.lit("\u0000"),
-                    F.col(file), F.lit("\u0000"), F.lpad(F.col(line_no).cast("string"), 20, "0"))
+def _owners_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/owners", _OWNER_SCHEMA, ["id"])
 
 
 def answers_per_user(lines: DataFrame, output: str, available_now: bool = True,
                      interval: str = "1 minute") -> list[StreamingQuery]:
     """Keeps answers-per-user counts current as dump lines stream in.
 
-    A per-post state holds the latest type and owner, so a re-delivered
-    answer moves between users instead of counting twice; each batch logs
-    its per-user count changes to ``<output>/deltas``.
+    The table ``<output>/owners`` holds the latest type and owner of each post
+    with the places of their lines, so a re-delivered answer moves between
+    users instead of counting twice. Each batch merges its posts and logs to
+    ``<output>/deltas`` how the counts differ between the parts of the table
+    that it rewrote and what these held before.
     """
-    def owner_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Per post id: folds new lines into the latest (type, owner) and emits
-        # -1 for the user the post was counted under and +1 for the new one.
-        # Defined here so that it ships by value and tasks import only pandas.
-        import re
-
-        digits = re.compile(r"-?[0-9]+")
-
-        def counted_owner(type_raw, owner_raw):
-            if type_raw is None or owner_raw is None:
-                return None
-            t, o = type_raw.strip(" "), owner_raw.strip(" ")
-            if not digits.fullmatch(t) or int(t) != 2 or not digits.fullmatch(o):
-                return None
-            value = int(o)
-            return value if -(2 ** 63) <= value < 2 ** 63 else None
-
-        old = state.get if state.exists else (None, None, None, None)
-        type_raw, type_ord, owner_raw, owner_ord = old
-        for batch in batches:
-            for raw_col, ord_col in (("type_raw", "type_ord"), ("owner_raw", "owner_ord")):
-                present = batch[batch[ord_col].notna()]
-                if present.empty:
-                    continue
-                best = present.loc[present[ord_col].idxmax()]
-                if raw_col == "type_raw" and (type_ord is None or best[ord_col] > type_ord):
-                    type_raw, type_ord = best[raw_col], best[ord_col]
-                if raw_col == "owner_raw" and (owner_ord is None or best[ord_col] > owner_ord):
-                    owner_raw, owner_ord = best[raw_col], best[ord_col]
-        before = counted_owner(old[0], old[2])
-        after = counted_owner(type_raw, owner_raw)
-        state.update((type_raw, type_ord, owner_raw, owner_ord))
-        rows = []
-        if before != after:
-            if before is not None:
-                rows.append((before, -1))
-            if after is not None:
-                rows.append((after, 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=["owner_user_id", "delta"])
-
-    attr = post_ops.attr
-    posts = post_ops.post_lines_with_id(lines).withColumn(
-        "_ord", _ordinal("load_no", "file", "line_no"))
-    rows = posts.select(
-        "id",
-        attr("PostTypeId").alias("type_raw"),
-        F.when(attr("PostTypeId").isNotNull(), F.col("_ord")).alias("type_ord"),
-        attr("OwnerUserId").alias("owner_raw"),
-        F.when(attr("OwnerUserId").isNotNull(), F.col("_ord")).alias("owner_ord"))
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        owner_deltas, _OWNER_DELTA, _OWNER_STATE, "append", GroupStateTimeout.NoTimeout)
+    def placed(attribute: str) -> Column:
+        value = post_ops.attr(attribute)
+        return F.when(value.isNotNull(), F.struct(_place().alias("at"), value.alias("value")))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("owner_user_id").agg(F.sum("delta").alias("delta"))
-        write_batch(summed, f"{output}/deltas", batch_id)
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.max("type").alias("type"), F.max("owner").alias("owner"))
+
+    def counted(rows: DataFrame, times: int) -> DataFrame:
+        return (rows.where(trimmed_int(F.col("type.value")) == post_ops.ANSWER)
+                .select(trimmed_bigint(F.col("owner.value")).alias("owner_user_id"), F.lit(times).alias("delta"))
+                .where("owner_user_id is not null"))
 
-    return _finish([_start(deltas, output, "answers", sink, mode="append",
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table = _owners_table(batch.sparkSession, output)
+        posts = post_ops.post_lines_with_id(batch).select(
+            "id", placed("PostTypeId").alias("type"), placed("OwnerUserId").alias("owner"))
+        _merge_batch(table, newest(posts), batch_id, lambda rows, changes: newest(rows.unionByName(changes)))
+        before, after = table.rewritten()
+        deltas = (counted(before, -1).unionByName(counted(after, 1)).groupBy("owner_user_id")
+                  .agg(F.sum("delta").alias("delta")).where("delta <> 0"))
+        write_batch(deltas, f"{output}/deltas", batch_id)
+
+    return _finish([_start(lines, output, "answers", sink, mode="append",
                            available_now=available_now, interval=interval)], available_now)
 
 
