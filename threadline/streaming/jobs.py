@@ -239,7 +239,8 @@ def current_answers_per_user(spark: SparkSession, output: str) -> DataFrame:
 
 # Column-family table -------------------------------------------------------
 
-_CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in cell_ops.CELL_COLUMNS])
+_CELL_SCHEMA = T.StructType([*[T.StructField(c, T.StringType()) for c in cell_ops.CELL_COLUMNS],
+                             T.StructField("at", _PLACE)])
 _CELL_KEY = ["row_key", "family", "qualifier"]
 
 
@@ -251,21 +252,24 @@ def merge_loads(lines: DataFrame, output: str, available_now: bool = True,
                 interval: str = "1 minute") -> list[StreamingQuery]:
     """Upserts the cells of streaming dump lines into the table: per cell the
     value of the latest line by load, file and line wins, in whichever batch
-    it arrived. Each batch merges its changed cells into the table ``<output>/cells``."""
-    merged = (cell_ops.dump_cells(lines).groupBy(*_CELL_KEY)
-              .agg(F.max_by("value", F.struct("load_no", "file", "line_no")).alias("value")))
+    it arrived. The table ``<output>/cells`` keeps that line's place with each
+    cell, so values never lie in the memory of a state store."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_CELL_KEY).agg(F.max_by("value", "at").alias("value"), F.max("at").alias("at"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(_cells_table(batch.sparkSession, output), batch.select(*cell_ops.CELL_COLUMNS), batch_id)
+        cells = newest(cell_ops.dump_cells(batch).withColumn("at", _place())).select(*cell_ops.CELL_COLUMNS, "at")
+        _merge_batch(_cells_table(batch.sparkSession, output), cells, batch_id,
+                     lambda rows, changes: newest(rows.unionByName(changes)))
 
-    return _finish([_start(merged, output, "cells", sink, available_now=available_now,
+    return _finish([_start(lines, output, "cells", sink, mode="append", available_now=available_now,
                            interval=interval)],
                    available_now)
 
 
 def current_cells(spark: SparkSession, output: str) -> DataFrame:
     """The table's cells kept by :func:`merge_loads`."""
-    return _cells_table(spark, output).read()
+    return _cells_table(spark, output).read().select(*cell_ops.CELL_COLUMNS)
 
 
 # Inverted index ------------------------------------------------------------
