@@ -75,6 +75,19 @@ def test_answer_counts_survive_a_stop_between_merge_and_log(spark, workdir, monk
     assert not os.path.exists(f"{workdir}/out/_checkpoints/answers/state")
 
 
+def test_cells_and_postings_are_merged_without_a_state_store(spark, workdir):
+    jobs.merge_loads(_made_up_answers(spark, workdir), f"{workdir}/out")
+    owners = jobs.current_cells(spark, f"{workdir}/out").where("qualifier = 'OwnerUserId'")
+    assert {r.row_key: r.value for r in owners.collect()} == {"1": "8", "2": "", "3": "8"}
+    for n, line in enumerate(["owl cat owl", "the owl"]):
+        spark.createDataFrame([("d", n, line)], jobs.CORPUS_SCHEMA).coalesce(1).write.parquet(f"{workdir}/corpus/a{n}")
+    words = spark.createDataFrame([("the",)], "word STRING")
+    corpus = jobs.read_stream(spark, f"{workdir}/corpus/*", jobs.CORPUS_SCHEMA, files_per_batch=1)
+    jobs.build_index(corpus, words, f"{workdir}/out")
+    assert {(r.shard, r.term, r.tf) for r in jobs.current_index(spark, f"{workdir}/out").collect()} == {("o", "owl", 3), ("c", "cat", 1)}
+    assert not any(os.path.exists(f"{workdir}/out/_checkpoints/{name}/state") for name in ("cells", "postings"))
+
+
 def test_stream_merge_equals_batch(spark, workdir):
     lines = post_lines(spark, data_dir("odd"), spread_scan=False)
     out = _land_and_run(spark, lines, F.col("load_no") <= 2, ["load_no", "file", "line_no"],

@@ -32,7 +32,7 @@ from threadline.operators import posts as post_ops
 from threadline.operators import search as search_ops
 from threadline.sources.keyed_table import KeyedTable
 from threadline.sources.text import in_order
-from threadline.streaming.changelog import latest, read_log, write_batch
+from threadline.streaming.changelog import read_log, write_batch
 
 LINE_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                             T.StructField("line_no", T.LongType()),
@@ -282,16 +282,14 @@ _POSTING_SCHEMA = T.StructType([T.StructField("term", T.StringType()),
 
 def build_index(corpus: DataFrame, stop_words: DataFrame, output: str,
                 available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
-    """Maintains the sharded index as corpus lines stream in: term counts
-    add up across batches in the state store, and each batch logs the
-    changed postings partitioned by shard to ``<output>/postings``."""
-    counts = index_ops.term_frequencies(index_ops.normalized_terms(corpus, stop_words))
-
+    """Maintains the sharded index as corpus lines stream in: each batch logs
+    the term counts of its own lines, partitioned by shard, to
+    ``<output>/postings``. The counts of a term and document are added up when
+    the index is read, so no batch needs those of earlier ones."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("term", "doc", "tf", F.substring("term", 1, 1).alias("shard"))
-        write_batch(rows, f"{output}/postings", batch_id, partition_by=["shard"])
+        write_batch(index_ops.build_index(batch, stop_words), f"{output}/postings", batch_id, partition_by=["shard"])
 
-    return _finish([_start(counts, output, "postings", sink, available_now=available_now,
+    return _finish([_start(corpus, output, "postings", sink, mode="append", available_now=available_now,
                            interval=interval)],
                    available_now)
 
@@ -299,7 +297,7 @@ def build_index(corpus: DataFrame, stop_words: DataFrame, output: str,
 def current_index(spark: SparkSession, output: str) -> DataFrame:
     """The index kept by :func:`build_index`: ``shard, term, doc, tf``."""
     log = read_log(spark, f"{output}/postings", _POSTING_SCHEMA)
-    return latest(log, ["term", "doc"]).select("shard", "term", "doc", "tf")
+    return log.groupBy("shard", "term", "doc").agg(F.sum("tf").alias("tf"))
 
 
 # Search --------------------------------------------------------------------
