@@ -66,3 +66,12 @@ def test_posting_counts_combine_map_side(spark):
     words = spark.createDataFrame([("the",)], "word STRING")
     plan = _plan(index_ops.build_index(docs, words))
     assert "partial_count" in plan
+
+
+def test_merged_rows_are_shuffled_once(spark):
+    """Cells are merged and put together to rows where they were dealt by row key."""
+    table_rows = spark.createDataFrame([], cell_ops.table_schema())
+    layer = spark.createDataFrame([("1", "PostInfo", "Score", "2")], cell_ops.CELL_COLUMNS)
+    merged = cell_ops.merge_into_rows(table_rows, layer)
+    assert _plan(merged).count("Exchange hashpartitioning") == 1
+    assert [(r.row_key, r.PostInfo.Score) for r in merged.collect()] == [("1", "2")]

@@ -102,7 +102,8 @@ def merge_cells(*layers: DataFrame) -> DataFrame:
 
     Each layer is ``row_key, family, qualifier, value`` and may carry an
     ``order`` column ranking its own rows (the highest wins inside the layer).
-    Applying the same layer twice changes nothing.
+    Applying the same layer twice changes nothing. Cells are dealt by row key
+    alone, so assembling rows from them needs no shuffle of its own.
     """
     tagged = None
     for seq, layer in enumerate(layers):
@@ -110,7 +111,7 @@ def merge_cells(*layers: DataFrame) -> DataFrame:
         part = layer.select(*CELL_COLUMNS, F.struct(F.lit(seq).alias("layer"),
                                                     order.alias("order")).alias("priority"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    return (tagged.groupBy("row_key", "family", "qualifier")
+    return (tagged.repartition("row_key").groupBy("row_key", "family", "qualifier")
             .agg(F.max_by("value", "priority").alias("value")))
 
 
