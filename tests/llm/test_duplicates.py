@@ -76,6 +76,33 @@ def test_sketches_keep_small_similar_sets():
     assert setjoin._near(x, y, np.int64(7))
 
 
+def test_similar_sets_equal_a_plain_comparison():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 40, rng.integers(1, 60))) + 100 * (i % 2) for i in range(60)]
+    sets += [np.arange(9000), np.arange(2250, 9000), np.arange(2251, 9000)]
+    common = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    union = np.array([[len(np.union1d(a, b)) for b in sets] for a in sets])
+    assert (setjoin.similar_sets(sets) == (100 * common >= 75 * union)).all()
+
+
+def test_close_groups_dont_give_a_row_per_pair(spark):
+    """Two components of 30 nodes each, all with the same sketch and two signatures in common."""
+    shared = spark.createDataFrame([(s, n) for s in (1, 2) for n in range(60)], "signature long, node long")
+    components = spark.createDataFrame([(n, n // 30 * 30) for n in range(60)], "node long, component long")
+    sketches = spark.createDataFrame([(n, bytearray(b"x" * setjoin.SKETCH), 100) for n in range(60)],
+                                     "node long, sketch binary, n_shingles long")
+    got = setjoin._unsettled_clusters(shared, components, sketches).collect()
+    assert sorted((r.cluster, r.node, r.component) for r in got) == [(0, n, n // 30 * 30) for n in range(60)]
+
+
+def test_groups_cut_into_blocks_lose_no_link(spark, monkeypatch):
+    texts = _texts(seed=8, copies=60)
+    want = {r.doc_id: r.component_id for r in setjoin.similar_groups(_docs(spark, texts)).collect()}
+    for name, size in (("BLOCK", 2), ("FULL_BLOCK", 1), ("BLOCK_SHINGLES", 50)):
+        monkeypatch.setattr(setjoin, name, size)
+    assert {r.doc_id: r.component_id for r in setjoin.similar_groups(_docs(spark, texts)).collect()} == want
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

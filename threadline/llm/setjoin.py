@@ -9,12 +9,13 @@ threshold agrees in a third of them, and misses all with a probability below one
 
 Documents with equal sets count as one node. In each group of nodes with a common signature all are
 compared with one of them. Groups that this does not join into one component are compared in full,
-by a small sketch first, so that no link is lost. Every link is confirmed on the full sets.
+by a small sketch first, so that no link is lost. Nodes whose sketches agree are put together in clusters.
+A cluster's full sets are then compared in one place, which passes on who is linked, not every link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.llm.components import connected_components
+from threadline.llm.kept import release
 from threadline.llm.words import KeyFilter, mix, window_hashes, word_hashes
 from threadline.session import scratch_path
 
@@ -36,8 +38,11 @@ SKETCH = 256
 SKETCH_SHARE = 0.62
 #: Sets with at most this many shingles together are judged by a bound that no pair at the threshold fails.
 SMALL_SETS = 400
-#: Nodes of a group compared with each other at once.
+#: Nodes of a group compared with each other at once, by sketch and in full.
 BLOCK = 2000
+FULL_BLOCK = 1000
+#: Shingles of the sets compared with each other at once.
+BLOCK_SHINGLES = 2_000_000
 
 
 def shingles(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -88,6 +93,7 @@ def sketch(own: np.ndarray) -> np.ndarray:
 def _described(docs: DataFrame) -> DataFrame:
     """Per document: set size, node (a hash of its set; null if empty), signatures and sketch."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 rows = []
@@ -115,6 +121,7 @@ def _shared_signatures(described: DataFrame) -> DataFrame:
     """``signature`` and ``node`` where at least two nodes have the signature."""
     def exploded(kept: KeyFilter | None) -> DataFrame:
         def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            release()
             for batch in batches:
                 if len(batch):
                     keys = np.concatenate(batch["signatures"].tolist())
@@ -133,6 +140,7 @@ def _shared_signatures(described: DataFrame) -> DataFrame:
 def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs whose sketches agree enough to be worth a full comparison."""
     def agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             if len(batch):
                 x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, SKETCH) for c in ("x", "y"))
@@ -154,14 +162,13 @@ def _near(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return small | (filled - differing >= SKETCH_SHARE * filled)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, described: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of nodes whose full sets reach the similarity."""
-    pairs = _stored(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    holders = _stored(described.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "holders")
+def _full_sets(nodes: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """``node`` and ``own``, its shingles, for each of the distinct ``nodes``."""
+    holders = _stored(described.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "holders")
     needed = KeyFilter.of(holders.select(F.xxhash64("doc_id").alias("key")), "key")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.iloc[first:first + 1000]
@@ -169,8 +176,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, described: DataFrame, similari
                                     "own": [shingles(text).view(np.int64) for text in part["text"]]})
 
     chosen = docs.withColumn("key", F.xxhash64("doc_id")).where(needed.test("key")).select("doc_id", "text")
-    full = _stored(chosen.mapInPandas(sets, "doc_id long, own array<long>").join(holders, "doc_id")
+    return _stored(chosen.mapInPandas(sets, "doc_id long, own array<long>").join(holders, "doc_id")
                    .select("node", "own"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, described: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of nodes whose full sets reach the similarity."""
+    pairs = _stored(pairs, "candidate-pairs")
+    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    full = _full_sets(wanted, docs, described)
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(full.select(F.col("node").alias("a"), F.col("own").alias("x")), "a")
             .join(full.select(F.col("node").alias("b"), F.col("own").alias("y")), "b")
@@ -179,35 +193,20 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, described: DataFrame, similari
             .select("a", "b"))
 
 
-def _unsettled_pairs(shared: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of different components that have a signature in common and sketches that agree.
+def _each_group(rows: DataFrame, key: str, groups: DataFrame, compared: Callable[[pd.DataFrame], pd.DataFrame],
+                schema: str) -> DataFrame:
+    """What ``compared`` makes of the rows of each of the ``groups`` (``key`` and its number of ``blocks``).
 
-    Groups of two were compared already. Larger ones are cut into blocks of nodes, and each pair
-    of blocks is compared on its own, wherever Spark puts it.
+    A group is cut into blocks of nodes, and each pair of blocks is compared on its own, wherever Spark puts it.
     """
-    placed = (shared.join(components, "node", "left")
-              .select("signature", "node", F.coalesce("component", "node").alias("component")))
-    groups = (placed.groupBy("signature")
-              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("n > 2 and low < high")
-              .select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    rows = (placed.join(groups, "signature").join(sketches, "node")
-            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("group", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other"))))
-
-    def compared(group: pd.DataFrame) -> pd.DataFrame:
-        nodes, component = group["node"].to_numpy(np.int64), group["component"].to_numpy(np.int64)
-        x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SKETCH)
-        sizes = group["n_shingles"].to_numpy(np.int64)
-        found = []
-        for i in range(len(nodes) - 1):
-            rest = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
-            near = rest[_near(x[i], x[rest], sizes[i] + sizes[rest])]
-            found.append(np.c_[np.minimum(nodes[i], nodes[near]), np.maximum(nodes[i], nodes[near])])
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+    dealt = (rows.join(groups, key)
+             .withColumn("own_block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("group", F.xxhash64(key, F.least("own_block", "other_block"), F.greatest("own_block", "other_block")))
+             .drop(key, "blocks", "own_block", "other_block"))
 
     def by_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         waiting: list[pd.DataFrame] = []
         for batch in batches:
             if not len(batch):
@@ -222,8 +221,87 @@ def _unsettled_pairs(shared: DataFrame, components: DataFrame, sketches: DataFra
         if waiting:
             yield compared(pd.concat(waiting))
 
-    return (rows.select("group", "node", "component", "sketch", "n_shingles").repartition("group").sortWithinPartitions("group")
-            .mapInPandas(by_group, "a long, b long").distinct())
+    return dealt.repartition("group").sortWithinPartitions("group").mapInPandas(by_group, schema)
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first one that it is linked with, directly or through others."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        new = np.array([i]) if first[i] < 0 else np.zeros(0, np.intp)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(linked[new].any(0) & (first < 0))
+    return first
+
+
+def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
+    """For each two of the sets, whether they reach the similarity."""
+    n, sizes = len(sets), np.array([len(own) for own in sets])
+    _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several sets can be common ones. Each gets a column.
+    several = times > 1
+    row, column = np.repeat(np.arange(n), sizes)[several[at]], (np.cumsum(several) - 1)[at[several[at]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((n, n), np.int64)
+    for start in range(0, int(several.sum()), 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((n, min(4096, int(several.sum()) - start)), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(common, sizes)
+    return 100 * common >= similarity * (sizes[:, None] + sizes - common)
+
+
+def _unsettled_clusters(shared: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Nodes that may be linked with one of another component: ``cluster, node, component, n_shingles``.
+
+    Two nodes with a signature in common and sketches that agree are in the same cluster, at least in one.
+    A node comes once for a cluster, however many others of it are near. Groups of two were compared already.
+    """
+    placed = (shared.join(components, "node", "left")
+              .select("signature", "node", F.coalesce("component", "node").alias("component")))
+    groups = (placed.groupBy("signature")
+              .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("n > 2 and low < high")
+              .select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+
+    def clustered(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node")
+        component, sizes = group["component"].to_numpy(np.int64), group["n_shingles"].to_numpy(np.int64)
+        x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SKETCH)
+        near = np.zeros((len(x), len(x)), bool)
+        for i in range(len(x) - 1):
+            other = sizes[i + 1:]
+            fits = 100 * np.minimum(other, sizes[i]) >= SIMILARITY * np.maximum(other, sizes[i])
+            rest = np.flatnonzero(fits & (component[i + 1:] != component[i])) + i + 1
+            if len(rest):
+                near[i, rest] = _near(x[i], x[rest], sizes[i] + sizes[rest])
+        used = np.flatnonzero(near.any(0) | near.any(1))
+        near = near[np.ix_(used, used)]
+        found = group[["node", "component", "n_shingles"]].iloc[used]
+        return found.assign(cluster=found["node"].to_numpy()[first_reached(near | near.T)])
+
+    return _each_group(placed.join(sketches, "node"), "signature", groups, clustered,
+                       "cluster long, node long, component long, n_shingles long").distinct()
+
+
+def _linked_in_clusters(clusters: DataFrame, docs: DataFrame, described: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of nodes that links between full sets of a cluster and common components connect: at most one
+    for each node."""
+    clusters = _stored(clusters, "clusters")
+    full = _full_sets(clusters.select("node").distinct(), docs, described)
+    blocks = F.ceil(F.greatest(F.count("*") / FULL_BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    groups = clusters.groupBy("cluster").agg(blocks.alias("blocks"))
+
+    def linked(group: pd.DataFrame) -> pd.DataFrame:
+        nodes, component = group["node"].to_numpy(np.int64), group["component"].to_numpy(np.int64)
+        first = first_reached(similar_sets(group["own"].tolist(), similarity) | (component[:, None] == component))
+        new = component[first] != component
+        return pd.DataFrame({"a": nodes[first[new]], "b": nodes[new]})
+
+    return _each_group(clusters.drop("n_shingles").join(full, "node"), "cluster", groups, linked, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, similarity: int = SIMILARITY, text: str = "text") -> DataFrame:
@@ -245,7 +323,7 @@ def similar_groups(docs: DataFrame, similarity: int = SIMILARITY, text: str = "t
     spokes = (shared.join(centres, "signature").where("a < node").select("a", F.col("node").alias("b")).distinct())
     links = _stored(_confirmed(_alike(spokes, sketches), narrow, described, similarity), "links")
     components = _stored(connected_components(links), "components")
-    rest = _confirmed(_unsettled_pairs(shared, components, sketches), narrow, described, similarity)
+    rest = _linked_in_clusters(_unsettled_clusters(shared, components, sketches), narrow, described, similarity)
     more = _stored(rest, "links")
     if not more.isEmpty():
         components = _stored(connected_components(links.unionByName(more)), "components")
