@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadline.llm import alignment, manifest, mixing
+from threadline.llm import alignment, kept, manifest, mixing
 
 DOCS = "doc_id long, source string, lang string, n_chars long, text string, position int, size string"
 
@@ -169,3 +169,21 @@ def test_altered_documents_are_found(spark):
     for row in manifest.verified_documents(spark, folder).collect():
         altered = zlib.crc32(str(row.doc_id).encode()) % 3 == 0 and any("A" <= c <= "Z" for c in texts[row.doc_id] or "")
         assert row.verified != altered
+
+
+def test_a_released_table_leaves_the_process():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    later = []
+
+    def build():
+        table = [b"%d" % (i % 10) * 3000 for i in range(50_000)]
+        later.append(b"%d" % len(table) * 600)  # lies behind the table, so the heap can't just shrink
+        return table
+
+    kept.kept(build)
+    full = resident()
+    kept.release()
+    assert resident() < full - 100_000_000

@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from threadline.llm.kept import kept
+from threadline.llm.kept import kept, release
 from threadline.llm.order import stored
 
 #: Characters of text handled at once; bounds a task's memory. A longer text is handled alone.
-_SLICE_CHARS = 4_000_000
+_SLICE_CHARS = 2_000_000
+#: Aligned texts whose links are counted or looked up at once.
+_SLICE_TEXTS = 1000
 #: Pairs whose counts every task gets.
 FREQUENT = 1 << 16
 #: A blank between a character that is no white space and anything else. What follows doesn't change the
@@ -221,6 +224,11 @@ def aligned_texts(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
                " plain binary, pairs binary")
 
 
+def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    for first in range(0, len(batch), _SLICE_TEXTS):
+        yield batch.iloc[first:first + _SLICE_TEXTS]
+
+
 def pair_counts(texts: DataFrame, table: Aligner) -> DataFrame:
     """How many links of all ``texts`` hold each ``pair``, as ``n``, and whether no other pair of its second
     id has more, as ``best``. Links of the identity map are added up in a vector per task."""
@@ -228,9 +236,11 @@ def pair_counts(texts: DataFrame, table: Aligner) -> DataFrame:
     plain_type, pair_type = table.plain_type, table.pair_type
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         vector = np.zeros(len(identity), np.int64)
         for batch in batches:
-            vector += np.bincount(np.frombuffer(b"".join(batch["plain"]), plain_type), minlength=len(vector))
+            for part in _slices(batch):
+                vector += np.bincount(np.frombuffer(b"".join(part["plain"]), plain_type), minlength=len(vector))
             pairs, n = np.unique(np.frombuffer(b"".join(batch["pairs"]), pair_type), return_counts=True)
             yield pd.DataFrame({"pair": pairs.astype(np.int64), "n": n})
         used = np.flatnonzero(vector)
@@ -268,7 +278,8 @@ def align_documents(docs: DataFrame, tokenizer: str, pieces: str, frequent: int
     keys, n, best = np.append(top["pair"], -1), np.append(top["n"], 0), np.append(top["best"].astype(int), 0)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        release()
+        for batch in chain.from_iterable(map(_slices, batches)):
             ids = np.frombuffer(b"".join(batch["plain"]), plain_type)
             pairs = np.frombuffer(b"".join(batch["pairs"]), pair_type).astype(np.int64)
             n_plain = (batch["plain"].str.len() // plain_type.itemsize).to_numpy(np.int64)

@@ -6,6 +6,7 @@ for them, but only until a job of another kind starts there, so that tables of f
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -23,5 +24,13 @@ def kept(build: Callable[..., _Table], *definition: str | bytes) -> _Table:
 
 
 def release() -> None:
-    """Forgets what the process keeps. Jobs that need memory of their own call this first."""
-    _tables.clear()
+    """Forgets what the process keeps. Jobs that need memory of their own call this first.
+
+    A table is many small objects, whose memory the C library would keep for the process. Where it can,
+    it is asked to give it back to the system.
+    """
+    if _tables:
+        _tables.clear()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
